@@ -1,0 +1,54 @@
+"""Per-student streaming state: the last six placements of a history.
+
+This module is small and self-contained on purpose: it is shipped to the
+Python workers by value, so the stateful step runs even where the package
+is not installed on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+KEEP_LAST = 6
+
+HISTORY_STATE = "ts array<bigint>, pids array<bigint>, names array<string>"
+HISTORY_CHANGE = "student_id bigint, old_items array<string>, new_items array<string>"
+
+
+def merge_history(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a student's new rows into the kept last six; emit old and new items."""
+    if state.exists:
+        ts, pids, names = state.get
+        kept = pd.DataFrame({"ts": list(ts), "pid": list(pids), "name": list(names)})
+    else:
+        kept = pd.DataFrame(
+            {
+                "ts": pd.Series([], dtype="int64"),
+                "pid": pd.Series([], dtype="int64"),
+                "name": pd.Series([], dtype="object"),
+            }
+        )
+    renamed = {"term_us": "ts", "placement_id": "pid", "employer_name": "name"}
+    new = pd.concat(
+        [b.rename(columns=renamed)[["ts", "pid", "name"]] for b in batches], ignore_index=True
+    )
+    merged = (
+        pd.concat([kept, new], ignore_index=True)
+        .drop_duplicates(subset=["pid"])
+        .sort_values(["ts", "pid"], kind="mergesort")
+        .tail(KEEP_LAST)
+    )
+    old_items = list(kept["name"])
+    new_items = list(merged["name"])
+    state.update((merged["ts"].astype("int64").tolist(), merged["pid"].astype("int64").tolist(), new_items))
+    if kept["pid"].tolist() != merged["pid"].tolist():
+        yield pd.DataFrame({"student_id": [key[0]], "old_items": [old_items], "new_items": [new_items]})
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
