@@ -9,7 +9,7 @@ no centre is a leaf), each star's centre is the smallest key of its
 component.
 
 Sequences seed the edge list as stars already: every item of a sequence is
-linked to the sequence's smallest item, which connects the sequence with
+linked to the sequence's first item, which connects the sequence with
 ``L - 1`` edges instead of ``L(L-1)/2``.
 """
 
@@ -85,15 +85,12 @@ def component_labels(
     return labelled.select("node", F.coalesce("label", "node").alias("label"))
 
 
-def sequence_star_edges(sequences: DataFrame, node_key) -> DataFrame:
-    """``(a, b)`` linking every item of a sequence to its smallest item by ``node_key``.
-
-    ``node_key`` maps an item column to its orderable node key.
-    """
-    keyed = sequences.select(F.transform("items", node_key).alias("ks")).where(F.size("ks") > 1)
-    return keyed.select(F.array_min("ks").alias("b"), F.explode("ks").alias("a")).where(
+def sequence_star_edges(sequences: DataFrame) -> DataFrame:
+    """``(a, b)`` item pairs linking every item of a sequence to its first item."""
+    multi = sequences.where(F.size("items") > 1)
+    return multi.select(F.get("items", 0).alias("b"), F.explode("items").alias("a")).where(
         F.col("a") != F.col("b")
-    )
+    ).distinct()
 
 
 def java_key(item) -> object:
@@ -106,11 +103,15 @@ def java_components(spark: SparkSession, sequences: DataFrame, items: DataFrame,
 
     ``component`` is the smallest Java id in the component and
     ``representative`` the member holding it (the smallest such item if
-    several share the id).
+    several share the id).  Each distinct item is hashed once; the seed
+    edges get their keys by joining the keyed vertex table.
     """
-    nodes = items.select(java_key(F.col("item")).alias("node"))
-    edges = sequence_star_edges(sequences, java_key)
-    labels = component_labels(spark, nodes, edges, state_dir)
+    keyed = items.select("item", java_key(F.col("item")).alias("node"))
+    pairs = sequence_star_edges(sequences)
+    ka = keyed.select(F.col("item").alias("a"), F.col("node").alias("ka"))
+    kb = keyed.select(F.col("item").alias("b"), F.col("node").alias("kb"))
+    edges = pairs.join(ka, "a").join(kb, "b").select(F.col("ka").alias("a"), F.col("kb").alias("b"))
+    labels = component_labels(spark, keyed.select("node"), edges, state_dir)
     return labels.select(
         F.col("node.item").alias("item"),
         F.col("label.id").alias("component"),

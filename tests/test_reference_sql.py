@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from hopgraph.queries import (
@@ -18,7 +20,7 @@ from hopgraph.queries import (
     walk_jobs,
     walk_jobs_sql,
 )
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
     (histories.placement_histories, histories_sql.PLACEMENT_HISTORIES_SQL),
@@ -97,3 +99,17 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     expected = duck(sf001).execute(sql).df()
     expected.columns = list(actual.columns) if len(expected.columns) == len(actual.columns) else expected.columns
     assert_same_rows(actual, expected, rel=TOLERANCE.get(job.__name__, 1e-9))
+
+
+# Tables with nulls, repeated rows and repeated keys.
+ODD_CASES = CASES[:13] + [CASES[17], CASES[31], CASES[35], CASES[38], CASES[48], CASES[49]]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the samples")
+    actual = job(spark, folder).toPandas()
+    expected = duck(folder).execute(sql).df()
+    assert_same_rows(actual, expected)
