@@ -69,6 +69,16 @@ def build_graph(sequences: DataFrame, key: str) -> SequenceGraph:
     return SequenceGraph(sequences, key)
 
 
+def materialize(graph: SequenceGraph, store) -> SequenceGraph:
+    """The same graph over sequences written once to ``store``.
+
+    Iterative jobs derive several loop inputs (edge shares, the vertex set)
+    from one graph; reading them from written sequences runs the history
+    pipeline once instead of once per input.
+    """
+    return SequenceGraph(store.table("sequences", lambda: graph.sequences), graph.key)
+
+
 def take_vertices(graph: SequenceGraph, n: int = 100) -> DataFrame:
     """Any ``n`` vertices with their statistics, a quick look at the graph."""
     return graph.vertices.limit(n)

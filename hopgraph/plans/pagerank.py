@@ -26,7 +26,7 @@ from hopgraph.plans.iterate import RoundStore
 
 TOLERANCE = 1e-4
 ROUNDS = 10
-ROUNDS_PER_STEP = 8
+ROUNDS_PER_STEP = 4
 
 
 def weighted_pagerank(

@@ -9,20 +9,28 @@ from hopgraph.functions.java_hash import java_string_hash
 from hopgraph.plans import components as cc
 from hopgraph.plans import pagerank as pr
 from hopgraph.plans import triangles as tri
-from hopgraph.plans.graph import SequenceGraph
+from hopgraph.plans.graph import SequenceGraph, materialize
+from hopgraph.plans.iterate import RoundStore
 from hopgraph.queries.common import placement_graph
 
 
+def _state(spark: SparkSession, g: SequenceGraph, state_dir: str | None, purpose: str):
+    """A round store for the job and the graph over sequences written into it."""
+    store = RoundStore(spark, state_dir, purpose)
+    return store, materialize(g, store)
+
+
 def weighted_pagerank(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ten damped rounds with gap-weighted shares; resumable from ``state_dir``."""
-    g = placement_graph(spark, tables_dir)
-    return pr.weighted_pagerank(spark, g.vertices, g.edges, state_dir=state_dir)
+    store, g = _state(spark, placement_graph(spark, tables_dir), state_dir, "weighted-pagerank")
+    return pr.weighted_pagerank(spark, g.vertices, g.edges, state_dir=store.folder)
 
 
 def converged_item_pagerank(spark: SparkSession, g: SequenceGraph, state_dir: str | None = None) -> DataFrame:
     """``(item, rank)``: the delta PageRank over visit-ordered links."""
+    store, g = _state(spark, g, state_dir, "converged-pagerank")
     nodes = g.items.select(F.col("item").alias("node"))
-    ranks = pr.converged_pagerank(spark, nodes, g.edges.select("src", "dst", "n_links"), state_dir=state_dir)
+    ranks = pr.converged_pagerank(spark, nodes, g.edges.select("src", "dst", "n_links"), state_dir=store.folder)
     return ranks.select(F.col("node").alias("item"), "rank")
 
 
@@ -73,7 +81,8 @@ def canonical_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_canonical(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Converged PageRank on the id graph with links oriented by Java id."""
-    g = placement_graph(spark, tables_dir)
+    store, g = _state(spark, placement_graph(spark, tables_dir), state_dir, "canonical-pagerank")
+    state_dir = store.folder
     links = canonical_link_table(g)
     counts = links.groupBy(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).agg(
         F.count(F.lit(1)).alias("n_links")
@@ -86,7 +95,8 @@ def pagerank_canonical(spark: SparkSession, tables_dir: str, state_dir: str | No
 
 def graph_components(spark: SparkSession, g: SequenceGraph, state_dir: str | None = None) -> DataFrame:
     """``(item, component, representative)`` by smallest Java id."""
-    return cc.java_components(spark, g.sequences, g.items, state_dir)
+    store, g = _state(spark, g, state_dir, "components")
+    return cc.java_components(spark, g.sequences, g.items, store.folder)
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
