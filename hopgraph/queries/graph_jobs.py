@@ -117,3 +117,38 @@ def flow_rank_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = visits(with_program, "student_id", carry=["program"])
     links = forward_links(with_program, "student_id", carry=["program"])
     return flow.segmented_flow_rank(v, links, "program")
+
+
+def alias_resolved_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow scores after folding variant spellings into directory employers.
+
+    The feed spells about one in seven directory employers differently
+    (case, spacing, ``&amp;``), which splits one employer into several
+    vertices; resolving names by directory id, then by exact name or alias,
+    scores each employer once.
+    """
+    resolved = pl.resolve_employer_names(placements(spark, tables_dir), read_table(spark, tables_dir, "employers"))
+    g = build_graph(pl.truncated_histories(resolved), "student_id")
+    return flow.flow_scores(g.vertices, g.edges).select("item", "visits", "score")
+
+
+def industry_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between industries: ``(src_industry, dst_industry, n, p)``.
+
+    Histories use resolved employer names; an employer outside the
+    directory, or without an industry, counts as ``unknown``.  ``p`` is the
+    share of moves out of ``src_industry`` that go to ``dst_industry``.
+    """
+    employers = read_table(spark, tables_dir, "employers")
+    resolved = pl.resolve_employer_names(placements(spark, tables_dir), employers)
+    moves = build_graph(pl.truncated_histories(resolved), "student_id").moves
+    sector = employers.select(F.col("name").alias("_name"), F.col("industry"))
+    s = sector.select(F.col("_name").alias("src"), F.col("industry").alias("src_industry"))
+    d = sector.select(F.col("_name").alias("dst"), F.col("industry").alias("dst_industry"))
+    tagged = moves.join(s, "src", "left").join(d, "dst", "left").select(
+        F.coalesce("src_industry", F.lit("unknown")).alias("src_industry"),
+        F.coalesce("dst_industry", F.lit("unknown")).alias("dst_industry"),
+    )
+    counts = tagged.groupBy("src_industry", "dst_industry").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("src_industry"))
+    return counts.select("src_industry", "dst_industry", "n", (F.col("n") / total).alias("p"))

@@ -79,3 +79,29 @@ pin AS (
   GROUP BY s.program, s.dst)
 SELECT v.program, v.item, coalesce(i.inflow, 0.0) AS score
 FROM pverts v LEFT JOIN pin i ON v.program IS NOT DISTINCT FROM i.program AND v.item = i.item"""
+
+_RESOLVED = """
+by_name AS (
+  SELECT spelling, min(canon) AS canon FROM (
+    SELECT name AS spelling, name AS canon FROM employers
+    UNION ALL SELECT unnest(aliases), name FROM employers)
+  GROUP BY spelling HAVING count(DISTINCT canon) = 1),
+resolved AS (
+  SELECT p.placement_id, p.student_id, p.term_start,
+         coalesce(e.name, b.canon, p.employer_name) AS employer_name
+  FROM placements p LEFT JOIN employers e ON p.employer_id = e.employer_id
+  LEFT JOIN by_name b ON p.employer_name = b.spelling),"""
+
+ALIAS_RESOLVED_FLOW_RANK_SQL = "WITH " + _RESOLVED + PLACEMENT_VISITS.replace(
+    "FROM placements WHERE", "FROM resolved WHERE", 1
+) + "," + graph("student_id") + "\nSELECT item, visits, score FROM flow"
+
+INDUSTRY_TRANSITIONS_SQL = "WITH " + _RESOLVED + PLACEMENT_VISITS.replace(
+    "FROM placements WHERE", "FROM resolved WHERE", 1
+) + "," + graph("student_id") + """,
+tagged AS (
+  SELECT coalesce(a.industry, 'unknown') AS src_industry, coalesce(b.industry, 'unknown') AS dst_industry
+  FROM moves m LEFT JOIN employers a ON m.src = a.name LEFT JOIN employers b ON m.dst = b.name)
+SELECT src_industry, dst_industry, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY src_industry) AS p
+FROM tagged GROUP BY src_industry, dst_industry"""

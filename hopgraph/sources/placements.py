@@ -245,3 +245,26 @@ def case_variant_groups(placements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_spellings"),
     )
     return grouped.where(F.col("_spellings") >= 2).select("norm_name", "variants", "placements")
+
+
+def resolve_employer_names(placements: DataFrame, employers: DataFrame) -> DataFrame:
+    """The feed with ``employer_name`` replaced by the directory's canonical name.
+
+    A row resolves by its ``employer_id`` when the directory holds that id,
+    otherwise by an exact match of its name with a directory name or alias
+    that points to a single employer; anything else keeps its name
+    verbatim.  Rows left without a name are dropped.  The directory is
+    joined as a table; AQE broadcasts it when its measured size allows.
+    """
+    by_id = employers.select("employer_id", F.col("name").alias("_by_id"))
+    spellings = employers.select(F.col("name").alias("_spelling"), F.col("name").alias("_canon")).unionByName(
+        employers.select(F.explode("aliases").alias("_spelling"), F.col("name").alias("_canon"))
+    )
+    unique = spellings.groupBy("_spelling").agg(
+        F.count_distinct("_canon").alias("_n"), F.min("_canon").alias("_by_name")
+    ).where(F.col("_n") == 1).drop("_n")
+    joined = placements.join(by_id, "employer_id", "left").join(
+        unique, placements["employer_name"] == unique["_spelling"], "left"
+    )
+    resolved = F.coalesce("_by_id", "_by_name", "employer_name")
+    return joined.withColumn("employer_name", resolved).where(resolved.isNotNull()).select(*placements.columns)

@@ -48,6 +48,8 @@ CASES = [
     (graph_jobs.employer_net_flow, graph_jobs_sql.EMPLOYER_NET_FLOW_SQL),
     (graph_jobs.flow_rank_after_changes, graph_jobs_sql.FLOW_RANK_AFTER_CHANGES_SQL),
     (graph_jobs.flow_rank_by_program, graph_jobs_sql.FLOW_RANK_BY_PROGRAM_SQL),
+    (graph_jobs.alias_resolved_flow_rank, graph_jobs_sql.ALIAS_RESOLVED_FLOW_RANK_SQL),
+    (graph_jobs.industry_transitions, graph_jobs_sql.INDUSTRY_TRANSITIONS_SQL),
     (structure.weighted_pagerank, structure_sql.WEIGHTED_PAGERANK_SQL),
     (structure.pagerank_converged, structure_sql.PAGERANK_CONVERGED_SQL),
     (structure.pagerank_canonical, structure_sql.PAGERANK_CANONICAL_SQL),
@@ -102,7 +104,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 
 
 # Tables with nulls, repeated rows and repeated keys.
-ODD_CASES = CASES[:13] + [CASES[17], CASES[31], CASES[35], CASES[38], CASES[48], CASES[49]]
+ODD_CASES = CASES[:13] + [CASES[i] for i in (17, 25, 26, 33, 37, 40, 50, 51)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
