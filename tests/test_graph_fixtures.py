@@ -1,8 +1,7 @@
 """Small hand-built graphs with known answers.
 
-The three chains are the only histories whose scores are anchored in real
-published output: flow ranks and converged PageRank of a 2-, 3- and
-4-item history.  The second graph covers a self-loop, a cycle, parallel
+The three chains -- histories of 2, 3 and 4 items -- have exactly known
+flow ranks and converged PageRank values.  The second graph covers a self-loop, a cycle, parallel
 links, dead ends, an isolated vertex, truncation and an empty history.
 """
 
@@ -42,7 +41,7 @@ def as_dict(df, key="item", value="score"):
     return {r[key]: r[value] for r in df.collect()}
 
 
-def test_chain_flow_rank_matches_published_scores(spark):
+def test_chain_flow_rank_matches_known_scores(spark):
     got = as_dict(flow.flow_rank(graph_of(spark, CHAINS)))
     expected = {"A": 0, "B": 1, "C": 0, "D": 1 / 3, "E": 5 / 3, "F": 0, "G": 1 / 6, "H": 2 / 3, "I": 13 / 6}
     assert got.keys() == expected.keys()
@@ -50,7 +49,7 @@ def test_chain_flow_rank_matches_published_scores(spark):
         assert got[k] == pytest.approx(v, abs=1e-12)
 
 
-def test_chain_converged_pagerank_matches_published_ranks(spark):
+def test_chain_converged_pagerank_matches_known_ranks(spark):
     g = graph_of(spark, CHAINS)
     nodes = g.items.select(F.col("item").alias("node"))
     ranks = pagerank.converged_pagerank(spark, nodes, g.edges.select("src", "dst", "n_links"))
