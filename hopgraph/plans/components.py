@@ -22,21 +22,29 @@ from hopgraph.functions.java_hash import java_string_hash
 from hopgraph.plans.iterate import RoundStore
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+# Largest vertex table broadcast to every task.
+BROADCAST_VERTICES = 2_000_000
+
+
+def _side(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def _large_star(edges: DataFrame, small: bool = False) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     m = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(m, "u").select(
+    out = both.where(F.col("v") > F.col("u")).join(_side(m, small), "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
     return out.distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, small: bool = False) -> DataFrame:
     directed = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     m = directed.groupBy("u").agg(F.min("v").alias("m"))
-    linked = directed.join(m, "u").where(F.col("v") != F.col("m")).select(
+    linked = directed.join(_side(m, small), "u").where(F.col("v") != F.col("m")).select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
     return linked.unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
@@ -73,11 +81,13 @@ def component_labels(
         last = 0
     else:
         current = store.load(last)
+    # Per-vertex tables are broadcast only below a row count checked here.
+    small = nodes.count() <= BROADCAST_VERTICES
     while not _is_star_forest(current):
         if last >= max_rounds:
             raise RuntimeError(f"components did not converge within {max_rounds} rounds")
         last += 1
-        current = store.save(last, _small_star(_large_star(current)))
+        current = store.save(last, _small_star(_large_star(current, small), small))
     leaf_labels = current.select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")
     )

@@ -10,7 +10,11 @@
   is ``d`` times what it received, and it is added to its rank.  The run
   stops when no delta exceeds ``tol``.
 
-Rounds are persisted through ``RoundStore``.  The converged variant runs
+Rounds are persisted through ``RoundStore``.  A round joins the edge
+table with vertex-sized tables (ranks, deltas, received mass); when the
+written vertex table is known to hold at most ``BROADCAST_VERTICES`` rows,
+those sides are broadcast, so a round costs one shuffle (the sum by target)
+instead of three.  Above the bound the joins are left to AQE.  The converged variant runs
 several rounds per persisted step: once no delta exceeds ``tol`` nobody
 sends, every later delta is 0 and the ranks stop changing, so finishing a
 step past convergence gives the same result with fewer jobs.
@@ -28,6 +32,13 @@ TOLERANCE = 1e-4
 ROUNDS = 10
 ROUNDS_PER_STEP = 4
 
+# Largest vertex table broadcast to every task (rows of a few doubles and a name).
+BROADCAST_VERTICES = 2_000_000
+
+
+def _vertex_side(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
 
 def weighted_pagerank(
     spark: SparkSession,
@@ -47,11 +58,13 @@ def weighted_pagerank(
         last = 0
     else:
         ranks = store.load(last)
+    small = items.count() <= BROADCAST_VERTICES
     for k in range(last + 1, rounds + 1):
-        contrib = shares.join(ranks, shares["src"] == ranks["item"]).select(
+        r = _vertex_side(ranks, small)
+        contrib = shares.join(r, shares["src"] == r["item"]).select(
             F.col("dst"), (F.col("score") * F.col("share")).alias("c")
         )
-        inflow = contrib.groupBy("dst").agg(F.sum("c").alias("inflow"))
+        inflow = _vertex_side(contrib.groupBy("dst").agg(F.sum("c").alias("inflow")), small)
         nxt = items.join(inflow, items["item"] == inflow["dst"], "left").select(
             "item",
             (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
@@ -66,10 +79,12 @@ def multiplicity_shares(link_counts: DataFrame) -> DataFrame:
     return link_counts.select("src", "dst", (F.col("n_links") / total).alias("share"))
 
 
-def _delta_round(state: DataFrame, shares: DataFrame, damping: float, tol: float) -> DataFrame:
+def _delta_round(state: DataFrame, shares: DataFrame, damping: float, tol: float, small: bool) -> DataFrame:
     active = state.where(F.col("delta") > tol).select(F.col("node").alias("src"), "delta")
-    msgs = shares.join(active, "src").select("dst", (F.col("delta") * F.col("share")).alias("m"))
-    received = msgs.groupBy("dst").agg(F.sum("m").alias("received"))
+    msgs = shares.join(_vertex_side(active, small), "src").select(
+        "dst", (F.col("delta") * F.col("share")).alias("m")
+    )
+    received = _vertex_side(msgs.groupBy("dst").agg(F.sum("m").alias("received")), small)
     joined = state.join(received, state["node"] == received["dst"], "left")
     new_delta = F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
     return joined.select("node", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
@@ -103,12 +118,13 @@ def converged_pagerank(
         last = 0
     else:
         state = store.load(last)
+    small = state.count() <= BROADCAST_VERTICES
     while state.where(F.col("delta") > tol).limit(1).count() > 0:
         if last >= max_rounds:
             raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
         step = state
         for _ in range(rounds_per_step):
-            step = _delta_round(step, shares, damping, tol)
+            step = _delta_round(step, shares, damping, tol, small)
         last += rounds_per_step
         state = store.save(last, step)
     return state.select("node", "rank")
