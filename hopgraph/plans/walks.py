@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.functions.draws import draw_below
 from hopgraph.operators.ordering import rank_in_group, score_order, top_k_per_group
+from hopgraph.plans.iterate import RoundStore
 
 STEPS = 6
 WALKS = 10_000
@@ -32,6 +33,9 @@ SEED = 42
 TOP_K = 10
 START_BUCKETS = 64
 
+# Largest table of walkers or step probabilities broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
 
 def start_distribution(starts: DataFrame) -> DataFrame:
     """``(step=0, item, p)``: the share of starts at each item."""
@@ -40,18 +44,35 @@ def start_distribution(starts: DataFrame) -> DataFrame:
     return counts.select(F.lit(0).alias("step"), "item", (F.col("n") / F.lit(float(n))).alias("p"))
 
 
-def step_distribution(starts: DataFrame, transitions: DataFrame, steps: int = STEPS) -> DataFrame:
-    """``(step, item, p)`` for steps ``0 .. steps-1`` and every item with ``p > 0``."""
-    probs = start_distribution(starts)
-    chain = transitions.select("src", "dst", F.col("p").alias("pt"))
-    current = probs.select("item", "p")
-    out = probs
-    for t in range(1, steps):
-        moved = current.join(chain, current["item"] == chain["src"]).select(
+def step_distribution(
+    starts: DataFrame, transitions: DataFrame, steps: int = STEPS, state_dir: str | None = None
+) -> DataFrame:
+    """``(step, item, p)`` for steps ``0 .. steps-1`` and every item with ``p > 0``.
+
+    Each step is written once (``RoundStore``), so every step's plan is one
+    join and one aggregation, and a stopped job resumes at its last step.
+    A step's table has one row per reachable item; when its written row
+    count is at most ``BROADCAST_ROWS`` it is broadcast against the chain.
+    """
+    spark = starts.sparkSession
+    store = RoundStore(spark, state_dir, "step-distribution")
+    chain = store.table("chain", lambda: transitions.select("src", "dst", F.col("p").alias("pt")))
+    last = store.last_round()
+    if last is None:
+        current = store.save(0, start_distribution(starts).select("item", "p"))
+        last = 0
+    else:
+        current = store.load(last)
+    for t in range(last + 1, steps):
+        side = F.broadcast(current) if current.count() <= BROADCAST_ROWS else current
+        moved = side.join(chain, side["item"] == chain["src"]).select(
             F.col("dst").alias("item"), (F.col("p") * F.col("pt")).alias("p")
         )
-        current = moved.groupBy("item").agg(F.sum("p").alias("p"))
-        out = out.unionByName(current.select(F.lit(t).alias("step"), "item", "p"))
+        current = store.save(t, moved.groupBy("item").agg(F.sum("p").alias("p")))
+    out = None
+    for t in range(steps):
+        part = store.load(t).select(F.lit(t).alias("step"), "item", "p")
+        out = part if out is None else out.unionByName(part)
     return out.where(F.col("p") > 0).select(F.col("step").cast("int").alias("step"), "item", "p")
 
 
@@ -106,10 +127,19 @@ def _blocked_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _range_lookup(points: DataFrame, blocked: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Attach to every point ``(keys, r)`` the ``value`` of the range holding ``r``."""
+def _range_lookup(
+    points: DataFrame, blocked: DataFrame, keys: list[str], value: str, small_points: bool = False
+) -> DataFrame:
+    """Attach to every point ``(keys, r)`` the ``value`` of the range holding ``r``.
+
+    With ``small_points`` the points (of a size the caller has bounded) are
+    broadcast and the ranges are joined where they lie.
+    """
     widths = blocked.select(*keys, "_width").distinct()
-    p = points.join(widths, keys).withColumn("_block", F.floor(F.col("r") / F.col("_width")).cast("long"))
+    pts = F.broadcast(points) if small_points else points
+    p = pts.join(widths, keys).withColumn("_block", F.floor(F.col("r") / F.col("_width")).cast("long"))
+    if small_points:
+        p = F.broadcast(p)
     joined = p.join(blocked.select(*keys, "_block", "lo", "hi", F.col(value).alias("_value")), [*keys, "_block"])
     return joined.where((F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi"))).drop(
         "_block", "_width", "lo", "hi"
@@ -163,7 +193,11 @@ def successor_ranges(transitions: DataFrame) -> DataFrame:
 def sample_starts(
     spark: SparkSession, starts: DataFrame, n: int = WALKS, seed: int = SEED
 ) -> DataFrame:
-    """``(walk_id, item)``: exactly ``n`` draws with replacement from ``starts``."""
+    """``(walk_id, item)``: exactly ``n`` draws with replacement from ``starts``.
+
+    The ``n`` draws are broadcast against the start ranges when ``n`` is at
+    most ``BROADCAST_ROWS``, so the ranges are never shuffled.
+    """
     total = starts.count()
     if total == 0:
         return spark.createDataFrame([], "walk_id long, item string")
@@ -173,7 +207,7 @@ def sample_starts(
         F.lit(0).alias("_k"),
         draw_below(F.lit(total), seed, F.col("id"), F.lit(0)).alias("r"),
     )
-    picked = _range_lookup(walkers, blocked, ["_k"], "item")
+    picked = _range_lookup(walkers, blocked, ["_k"], "item", n <= BROADCAST_ROWS)
     return picked.select("walk_id", F.col("_value").alias("item"))
 
 
@@ -184,23 +218,36 @@ def random_walks(
     n: int = WALKS,
     steps: int = STEPS,
     seed: int = SEED,
+    state_dir: str | None = None,
 ) -> DataFrame:
-    """``(walk_id, step, item)``: ``n`` seeded walks of at most ``steps`` positions."""
-    current = sample_starts(spark, starts, n, seed).select(
-        "walk_id", F.lit(0).alias("step"), "item"
-    )
-    blocked = _blocked_ranges(successor_ranges(transitions), ["src"])
-    totals = transitions.select("src", "total").distinct()
-    out = current
-    for s in range(1, steps):
-        here = current.join(totals, current["item"] == totals["src"]).select(
-            "walk_id",
-            "src",
-            draw_below(F.col("total"), seed, F.col("walk_id"), F.lit(s)).alias("r"),
+    """``(walk_id, step, item)``: ``n`` seeded walks of at most ``steps`` positions.
+
+    The blocked successor ranges are written once and every step's walkers
+    are written too, so each step is a flat plan; there are at most ``n``
+    walkers, and when ``n`` is at most ``BROADCAST_ROWS`` they are broadcast
+    and the ranges are read in place without a shuffle.
+    """
+    store = RoundStore(spark, state_dir, "random-walks")
+    blocked = store.table("successor_blocks", lambda: _blocked_ranges(successor_ranges(transitions), ["src"]))
+    small = n <= BROADCAST_ROWS
+    last = store.last_round()
+    if last is None:
+        current = store.save(0, sample_starts(spark, starts, n, seed))
+        last = 0
+    else:
+        current = store.load(last)
+    totals = blocked.select("src", "_total").distinct()
+    for s in range(last + 1, steps):
+        walkers = F.broadcast(current) if small else current
+        here = walkers.join(totals, walkers["item"] == totals["src"]).select(
+            "walk_id", "src", draw_below(F.col("_total"), seed, F.col("walk_id"), F.lit(s)).alias("r")
         )
-        moved = _range_lookup(here, blocked, ["src"], "dst")
-        current = moved.select("walk_id", F.lit(s).alias("step"), F.col("_value").alias("item"))
-        out = out.unionByName(current)
+        moved = _range_lookup(here, blocked, ["src"], "dst", small)
+        current = store.save(s, moved.select("walk_id", F.col("_value").alias("item")))
+    out = None
+    for s in range(steps):
+        part = store.load(s).select("walk_id", F.lit(s).alias("step"), "item")
+        out = part if out is None else out.unionByName(part)
     return out.select("walk_id", F.col("step").cast("int").alias("step"), "item")
 
 

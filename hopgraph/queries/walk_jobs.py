@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.plans import prediction as pred
 from hopgraph.plans import walks as wk
+from hopgraph.plans.graph import materialize
+from hopgraph.plans.iterate import RoundStore
 from hopgraph.queries.common import placement_graph
 from hopgraph.session import scratch_folder
 from hopgraph.sources.text_formats import write_report
@@ -16,9 +18,15 @@ def transition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placement_graph(spark, tables_dir).transitions
 
 
+def _written_graph(spark: SparkSession, tables_dir: str, purpose: str):
+    """The placement graph over sequences written once, with the job's state folder."""
+    store = RoundStore(spark, None, purpose)
+    return store, materialize(placement_graph(spark, tables_dir), store)
+
+
 def _distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = placement_graph(spark, tables_dir)
-    return wk.step_distribution(g.starts, g.transitions)
+    store, g = _written_graph(spark, tables_dir, "step-distribution")
+    return wk.step_distribution(g.starts, g.transitions, state_dir=store.folder)
 
 
 def step_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +53,8 @@ def expected_step_report(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def random_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10,000 seeded walks of up to six positions."""
-    g = placement_graph(spark, tables_dir)
-    return wk.random_walks(spark, g.starts, g.transitions)
+    store, g = _written_graph(spark, tables_dir, "random-walks")
+    return wk.random_walks(spark, g.starts, g.transitions, state_dir=store.folder)
 
 
 def step_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
