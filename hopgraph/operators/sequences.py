@@ -144,3 +144,15 @@ def co_occurring_pairs(sequences: DataFrame, key: str, items: str = "items") ->
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .distinct()
     )
+
+
+def sequences_from_rows(
+    rows: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    item: str | Column,
+    n: int = KEEP_LAST,
+    distinct_rows: bool = False,
+) -> DataFrame:
+    """``(key, items)`` from any table of ordered rows: the last ``n`` items per key."""
+    return sequences_from_visits(last_n_visits(rows, key, order_by, item, n, distinct_rows), key)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.functions.java_hash import java_string_hash
+from hopgraph.functions.vertex_ids import id_collisions
 from hopgraph.plans import components as cc
 from hopgraph.plans import pagerank as pr
 from hopgraph.plans import triangles as tri
@@ -51,11 +52,7 @@ def java_vertex_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def java_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids shared by two or more distinct employer names."""
-    ids = java_ids(placement_graph(spark, tables_dir))
-    grouped = ids.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("item")).alias("items")
-    )
-    return grouped.where(F.col("_n") > 1).select("id", "items")
+    return id_collisions(java_ids(placement_graph(spark, tables_dir)))
 
 
 def canonical_link_table(g: SequenceGraph) -> DataFrame:
