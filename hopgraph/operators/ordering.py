@@ -76,3 +76,14 @@ def rank_in_group(
 def score_order(score: str, item: str = "item", digits: int = 9) -> list[Column]:
     """Highest score first, the score rounded to ``digits``; ties by item."""
     return [F.round(F.col(score), digits).desc(), F.col(item).asc()]
+
+
+def top_k(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "position") -> DataFrame:
+    """The first ``k`` rows in ``order_by`` with a 1-based ``name`` column.
+
+    ``orderBy(...).limit(k)`` plans as a per-partition top-k merged on one
+    task, so only ``k`` rows per partition move; the numbering then runs
+    over those ``k`` rows alone.
+    """
+    top = df.orderBy(*order_by).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name), "*")

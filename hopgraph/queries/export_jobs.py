@@ -7,10 +7,10 @@ result in the export's text formats.  Output folders are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.operators.ordering import score_order, top_k_per_group
+from hopgraph.operators.ordering import score_order, top_k, top_k_per_group
 from hopgraph.plans import flow, walks as wk
 from hopgraph.plans import components as cc
 from hopgraph.plans import triangles as tri
@@ -122,15 +122,8 @@ def history_damped_rank_top10(spark: SparkSession, tables_dir: str, k: int = TOP
     parts = []
     for name, value in listings.items():
         vals = ranks.select("item", value.alias("value"))
-        top = vals.orderBy(*score_order("value")).limit(k)
-        parts.append(
-            top.select(
-                F.lit(name).alias("listing"),
-                F.row_number().over(Window.orderBy(*score_order("value"))).cast("int").alias("position"),
-                "item",
-                "value",
-            )
-        )
+        top = top_k(vals, score_order("value"), k)
+        parts.append(top.select(F.lit(name).alias("listing"), "position", "item", "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

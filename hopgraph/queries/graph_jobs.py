@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopgraph.operators import graph_tables as gt
-from hopgraph.operators.ordering import score_order, with_position
+from hopgraph.operators.ordering import score_order, top_k, with_position
 from hopgraph.operators.sequences import forward_links, visits
 from hopgraph.plans import flow
 from hopgraph.plans.graph import build_graph, lookup_vertices, take_vertices as take_any
@@ -81,13 +81,7 @@ def top_flow_rank(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataF
     """The ``k`` employers with the highest flow score."""
     g = placement_graph(spark, tables_dir)
     scores = flow.flow_scores(g.vertices, g.edges)
-    top = scores.orderBy(*score_order("score")).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*score_order("score"))).cast("int").alias("position"),
-        "item",
-        "score",
-        "visits",
-    )
+    return top_k(scores, score_order("score"), k).select("position", "item", "score", "visits")
 
 
 def damped_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

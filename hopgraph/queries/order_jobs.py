@@ -3,9 +3,10 @@ score round trip through the pair-line text format."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph.operators.ordering import top_k
 from hopgraph.plans import flow
 from hopgraph.plans import triangles as tri
 from hopgraph.plans import walks as wk
@@ -36,9 +37,8 @@ def supplier_flow_rank_top10(spark: SparkSession, tables_dir: str, k: int = TOP_
     g = _lineitem_graph(spark, tables_dir, "l_suppkey")
     scores = flow.normalise(flow.flow_scores(g.vertices, g.edges))
     order = [F.round("score", 6).desc(), F.col("item").asc()]
-    top = scores.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+    return top_k(scores, order, k).select(
+        "position",
         "item",
         "score",
         "per_visit",
