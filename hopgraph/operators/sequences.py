@@ -33,19 +33,28 @@ def last_n_visits(
     """Visits ``(key, pos, item)`` of the last ``n`` entries of every key.
 
     ``order_by`` orders a history ascending with nulls first; the oldest kept
-    entry gets ``pos = 0``.  Rows with a null item are dropped first.  With
-    ``distinct_rows`` exact repeated rows (over key, order columns and item)
-    count once; that dedupe is a hash aggregate whose partial step collapses
-    even a very large group of copies before the shuffle.
+    entry gets ``pos = 0``.  Rows with a null item are dropped first.
+
+    With ``distinct_rows`` exact repeated rows (over key, order columns and
+    item) count once.  Entries are then ranked with ``dense_rank``, under
+    which exact copies share a rank, so the map-side top-k may run before
+    the copies are removed: each map task keeps at most ``n`` distinct
+    entries per key (and their copies), one shuffle by key follows, and the
+    dedupe runs on data already partitioned by key.  A key or a group of
+    copies holding a large share of all rows is cut down before it moves.
     """
     item_col = F.col(item) if isinstance(item, str) else item
     base = rows.select(F.col(key), *[F.col(c) for c in order_by], item_col.alias("item"))
     base = base.where(F.col("item").isNotNull())
-    if distinct_rows:
-        base = base.dropDuplicates()
-    newest_first = Window.partitionBy(key).orderBy(*[_desc_nulls_last(c) for c in order_by])
-    kept = base.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= n)
     per_key = Window.partitionBy(key)
+    if distinct_rows:
+        newest = Window.partitionBy(key).orderBy(
+            *[_desc_nulls_last(c) for c in order_by], _desc_nulls_last("item")
+        )
+        kept = base.withColumn("_rn", F.dense_rank().over(newest)).where(F.col("_rn") <= n).dropDuplicates()
+    else:
+        newest = Window.partitionBy(key).orderBy(*[_desc_nulls_last(c) for c in order_by])
+        kept = base.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n)
     return kept.select(
         F.col(key),
         (F.count(F.lit(1)).over(per_key) - F.col("_rn")).cast("int").alias("pos"),

@@ -68,18 +68,17 @@ def truncated_histories(placements: DataFrame, n: int = KEEP_LAST) -> DataFrame:
 def full_histories(placements: DataFrame) -> DataFrame:
     """``(student_id, employers)``: every remaining placement, in history order.
 
-    A history is a student's own record and stays short, so it is collected
-    per student; the rows are deduplicated first.
+    A history is a student's own record and the listing holds it whole, so
+    it is collected per student; exact copies are removed inside the same
+    aggregation (``array_distinct``), which needs only one shuffle.
     """
-    rows = (
-        placements.select("student_id", *HISTORY_ORDER, "employer_name")
-        .where(F.col("employer_name").isNotNull())
-        .dropDuplicates()
+    rows = placements.select("student_id", *HISTORY_ORDER, "employer_name").where(
+        F.col("employer_name").isNotNull()
     )
+    entry = F.struct(*HISTORY_ORDER, "employer_name")
     return rows.groupBy("student_id").agg(
         F.transform(
-            F.array_sort(F.collect_list(F.struct(*HISTORY_ORDER, "employer_name"))),
-            lambda e: e["employer_name"],
+            F.array_sort(F.array_distinct(F.collect_list(entry))), lambda e: e["employer_name"]
         ).alias("employers")
     )
 
