@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.operators import graph_tables as gt
 from hopgraph.operators.ordering import score_order, top_k, with_position
-from hopgraph.operators.sequences import forward_links, visits
+from hopgraph.operators.sequences import forward_links, last_n_visits, sequences_from_visits, visits
 from hopgraph.plans import flow
 from hopgraph.plans.graph import build_graph, lookup_vertices, take_vertices as take_any
 from hopgraph.queries.common import placement_graph, placements
@@ -17,6 +17,9 @@ from hopgraph.sources.tables import read_table
 
 TOP_K = 10
 
+# Calendar years per era of ``flow_rank_by_era``.
+ERA_YEARS = 5
+
 
 def build_employer_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the vertex table and the link table of the placement graph.
@@ -113,6 +116,28 @@ def flow_rank_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow.segmented_flow_rank(v, links, "program")
 
 
+def flow_rank_by_era(spark: SparkSession, tables_dir: str, years: int = ERA_YEARS) -> DataFrame:
+    """Flow scores inside each block of ``years`` calendar years: ``(era_start, item, score)``.
+
+    A student's placements are split by the era their term starts in, and
+    each (student, era) history keeps its own last six placements, so a move
+    counts in an era only when both of its placements started in it.  Eras
+    start at multiples of ``years``; placements without a term start form an
+    era of their own (null ``era_start``).  The history key is the pair, so
+    one student's eras are separate short histories and the era column is
+    never a partitioning key on its own.
+    """
+    era = (F.floor(F.year("term_start") / years) * years).cast("int").alias("era_start")
+    keyed = placements(spark, tables_dir).withColumn("student_era", F.struct("student_id", era))
+    v = last_n_visits(keyed, "student_era", pl.HISTORY_ORDER, "employer_name", distinct_rows=True)
+    seqs = sequences_from_visits(v, "student_era").select(
+        "student_era", F.col("student_era.era_start").alias("era_start"), "items"
+    )
+    occ = visits(seqs, "student_era", carry=["era_start"])
+    links = forward_links(seqs, "student_era", carry=["era_start"])
+    return flow.segmented_flow_rank(occ, links, "era_start")
+
+
 def alias_resolved_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow scores after folding variant spellings into directory employers.
 

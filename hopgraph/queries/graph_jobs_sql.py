@@ -80,6 +80,32 @@ pin AS (
 SELECT v.program, v.item, coalesce(i.inflow, 0.0) AS score
 FROM pverts v LEFT JOIN pin i ON v.program IS NOT DISTINCT FROM i.program AND v.item = i.item"""
 
+# Eras of five calendar years, the job's default.
+FLOW_RANK_BY_ERA_SQL = """WITH dedup AS (
+  SELECT DISTINCT student_id, CAST(floor(year(term_start) / 5) * 5 AS INTEGER) AS era_start,
+         term_start, placement_id, employer_name
+  FROM placements WHERE employer_name IS NOT NULL),
+ranked AS (
+  SELECT student_id, era_start, employer_name,
+         row_number() OVER (PARTITION BY student_id, era_start ORDER BY term_start DESC, placement_id DESC) AS rn,
+         count(*) OVER (PARTITION BY student_id, era_start) AS n
+  FROM dedup),
+ev AS (
+  SELECT student_id, era_start, least(n, 6) - rn AS pos, employer_name AS item FROM ranked WHERE rn <= 6),
+everts AS (SELECT era_start, item, count(*) AS c FROM ev GROUP BY era_start, item),
+elinks AS (
+  SELECT a.era_start, a.item AS src, b.item AS dst, b.pos - a.pos AS w
+  FROM ev a JOIN ev b ON a.student_id = b.student_id
+   AND a.era_start IS NOT DISTINCT FROM b.era_start AND a.pos < b.pos),
+eedges AS (SELECT era_start, src, dst, sum(w) AS w FROM elinks GROUP BY era_start, src, dst),
+eshares AS (SELECT era_start, src, dst, w / sum(w) OVER (PARTITION BY era_start, src) AS share FROM eedges),
+ein AS (
+  SELECT s.era_start, s.dst AS item, sum(v.c * s.share) AS inflow
+  FROM eshares s JOIN everts v ON s.era_start IS NOT DISTINCT FROM v.era_start AND s.src = v.item
+  GROUP BY s.era_start, s.dst)
+SELECT v.era_start, v.item, coalesce(i.inflow, 0.0) AS score
+FROM everts v LEFT JOIN ein i ON v.era_start IS NOT DISTINCT FROM i.era_start AND v.item = i.item"""
+
 _RESOLVED = """
 by_name AS (
   SELECT spelling, min(canon) AS canon FROM (

@@ -48,6 +48,7 @@ CASES = [
     (graph_jobs.employer_net_flow, graph_jobs_sql.EMPLOYER_NET_FLOW_SQL),
     (graph_jobs.flow_rank_after_changes, graph_jobs_sql.FLOW_RANK_AFTER_CHANGES_SQL),
     (graph_jobs.flow_rank_by_program, graph_jobs_sql.FLOW_RANK_BY_PROGRAM_SQL),
+    (graph_jobs.flow_rank_by_era, graph_jobs_sql.FLOW_RANK_BY_ERA_SQL),
     (graph_jobs.alias_resolved_flow_rank, graph_jobs_sql.ALIAS_RESOLVED_FLOW_RANK_SQL),
     (graph_jobs.industry_transitions, graph_jobs_sql.INDUSTRY_TRANSITIONS_SQL),
     (structure.weighted_pagerank, structure_sql.WEIGHTED_PAGERANK_SQL),
@@ -104,7 +105,15 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 
 
 # Tables with nulls, repeated rows and repeated keys.
-ODD_CASES = CASES[:13] + [CASES[i] for i in (17, 25, 26, 33, 37, 40, 50, 51)]
+ODD_NAMES = {
+    "placement_histories", "truncated_histories", "history_visits", "forward_links",
+    "adjacent_pairs", "walk_starts", "history_length_distribution", "dedupe_placements",
+    "quarantine_placements", "merge_placement_changes", "placements_as_of",
+    "unmatched_employer_names", "case_variant_groups", "flow_rank", "flow_rank_by_era",
+    "alias_resolved_flow_rank", "industry_transitions", "connected_components",
+    "triangle_counts", "transition_table", "parse_history_lines", "quarantine_history_lines",
+}
+ODD_CASES = [c for c in CASES if c[0].__name__ in ODD_NAMES]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
