@@ -73,10 +73,16 @@ def flow_rank_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow.flow_rank_normalized(placement_graph(spark, tables_dir))
 
 
-def ranked_flow_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole flow-score listing with its 1-based position, highest first."""
-    scores = flow.flow_rank(placement_graph(spark, tables_dir))
-    ranked = with_position(scores, score_order("score"))
+def ranked_flow_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole flow-score listing with its 1-based position, highest first.
+
+    The scores are written once (one row per employer) before ranking: the
+    range partitioning samples its input in a job of its own, and sampling
+    the written table spares that job a second pass over the histories.
+    """
+    target = out_dir or scratch_folder(spark, "flow-scores")
+    flow.flow_rank(placement_graph(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    ranked = with_position(spark.read.parquet(target), score_order("score"))
     return ranked.select("position", "item", "score")
 
 
