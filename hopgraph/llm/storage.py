@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hopgraph.session import scratch_folder
 
@@ -16,3 +17,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def cut_points(df: DataFrame, column: str, parts: int) -> list[int]:
+    """At most ``parts - 1`` ascending values that cut a whole-number column into about equal parts."""
+    shares = [i / parts for i in range(1, parts)]
+    return sorted({int(c) for c in df.approxQuantile(column, shares, 0.1 / parts)}) if shares else []
+
+
+def held_out(doc_id: Column, parts: int, part: int) -> Column:
+    """Whether a document is kept from training: one part of ``parts``, by its id's checksum."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
