@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import held_out
-from hopgraph.llm.words import mixed, slices
+from hopgraph.llm.words import mixed, slices, whole
 
 #: Presence vectors have this many places, onto which n-grams are hashed.
 DIMENSIONS = 2**14
@@ -36,7 +36,7 @@ UNKNOWN = "und"
 
 def presence(texts: pa.Array) -> np.ndarray:
     """A row for each text: which n-grams of its lower-cased letters and gaps it contains."""
-    text = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}]+", " ")
+    text = pc.replace_substring_regex(pc.utf8_lower(whole(texts)), r"[^\p{L}]+", " ")
     lengths = np.asarray(pc.utf8_length(text), np.int64)
     chars = np.frombuffer("".join(text.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     row = np.repeat(np.arange(len(lengths)), lengths)
@@ -47,8 +47,8 @@ def presence(texts: pa.Array) -> np.ndarray:
         if inside <= 0:
             break
         gram = mixed(gram[:inside] * np.uint64(2**21) + chars[n:] + np.uint64(1))
-        whole = row[:inside] == row[n:]
-        found[row[:inside][whole], (gram[whole] % np.uint64(DIMENSIONS)).astype(np.int64)] = True
+        joined = row[:inside] == row[n:]
+        found[row[:inside][joined], (gram[joined] % np.uint64(DIMENSIONS)).astype(np.int64)] = True
     return found
 
 

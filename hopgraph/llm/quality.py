@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import written
-from hopgraph.llm.words import coded_words, mixed, slices
+from hopgraph.llm.words import coded_words, mixed, slices, whole
 
 #: The model learns from at most so many labelled texts.
 MOST_LABELS = 40_000
@@ -52,7 +52,7 @@ def features(texts: pa.Array) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = whole(texts)
     words = coded_words(texts)
     n = len(texts)
     row, code = words.rows(), words.codes.astype(np.int64)

@@ -34,9 +34,14 @@ class CodedWords:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
 
+def whole(texts: pa.Array) -> pa.Array:
+    """The texts in buffers of their own; Arrow's case kernels misread slices of larger ones."""
+    return pc.fill_null(texts, "").take(pa.array(np.arange(len(texts)))).cast(pa.large_string())
+
+
 def coded_words(texts: pa.Array, lower: bool = True) -> CodedWords:
     """Words of each text; a null text has none. ``lower`` folds A-Z only."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = whole(texts)
     if lower:
         texts = pc.ascii_lower(texts)
     lists = pc.ascii_split_whitespace(texts)
