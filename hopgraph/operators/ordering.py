@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopgraph.session import scratch_folder
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -31,22 +33,20 @@ def with_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    ids = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    folder = scratch_folder(spark, "positions")
+    ranged.withColumns({"_part": F.spark_partition_id(), "_local": local}).write.parquet(folder)
+    ids = spark.read.parquet(folder)
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # At most ``n`` rows: one per range partition.
     offsets = sizes.select(
         "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias(
-            "_offset"
-        ),
+        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
     out = ids.join(F.broadcast(offsets), "_part")
     return out.withColumn(
         name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("long")
-    ).drop("_mid", "_part", "_local", "_offset")
+    ).drop("_part", "_local", "_offset")
 
 
 def top_k_per_group(

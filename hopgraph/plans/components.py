@@ -22,43 +22,26 @@ from hopgraph.functions.java_hash import java_string_hash
 from hopgraph.plans.iterate import RoundStore
 
 
-# Largest vertex table broadcast to every task.
-BROADCAST_VERTICES = 2_000_000
-
-
-def _side(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
-def _large_star(edges: DataFrame, small: bool = False) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     m = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(_side(m, small), "u").select(
+    out = both.where(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
     return out.distinct()
 
 
-def _small_star(edges: DataFrame, small: bool = False) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     directed = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     m = directed.groupBy("u").agg(F.min("v").alias("m"))
-    linked = directed.join(_side(m, small), "u").where(F.col("v") != F.col("m")).select(
+    linked = directed.join(m, "u").where(F.col("v") != F.col("m")).select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
     return linked.unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    norm = edges.select(F.greatest("a", "b").alias("leaf"), F.least("a", "b").alias("centre"))
-    multi = norm.groupBy("leaf").agg(F.count_distinct("centre").alias("n")).where(F.col("n") > 1)
-    chained = norm.select("leaf").join(
-        norm.select(F.col("centre").alias("leaf")), "leaf", "left_semi"
-    )
-    return multi.select("leaf").unionByName(chained).limit(1).count() == 0
-
-
 def component_labels(
     spark: SparkSession,
     nodes: DataFrame,
@@ -72,22 +55,26 @@ def component_labels(
     over the same values.  Self-links and repeated edges are allowed.
     """
     store = RoundStore(spark, state_dir, "components")
+    # A round that leaves the count and the checksum of the links as they were changed nothing.
+    measures = {"links": F.count(F.lit(1)), "checksum": F.bit_xor(F.xxhash64("a", "b"))}
     last = store.last_round()
     if last is None:
         e = edges.where(F.col("a") != F.col("b")).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
         ).distinct()
-        current = store.save(0, e)
+        current, state = store.save_observed(0, e, **measures)
         last = 0
     else:
         current = store.load(last)
-    # Per-vertex tables are broadcast only below a row count checked here.
-    small = nodes.count() <= BROADCAST_VERTICES
-    while not _is_star_forest(current):
+        state = current.agg(*(c.alias(n) for n, c in measures.items())).first().asDict()
+    while state["links"]:
         if last >= max_rounds:
             raise RuntimeError(f"components did not converge within {max_rounds} rounds")
         last += 1
-        current = store.save(last, _small_star(_large_star(current, small), small))
+        before = state
+        current, state = store.save_observed(last, _small_star(_large_star(current)), **measures)
+        if state == before:
+            break
     leaf_labels = current.select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")
     )

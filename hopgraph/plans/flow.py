@@ -25,8 +25,17 @@ DAMPING = 0.85
 
 def edge_shares(edges: DataFrame) -> DataFrame:
     """``(src, dst, share)`` with ``share = w(u, v) / W(u)``."""
-    out_weight = F.sum("weight").over(Window.partitionBy("src"))
-    return edges.select("src", "dst", (F.col("weight") / out_weight).alias("share"))
+    return source_shares(edges, "weight")
+
+
+def source_shares(edges: DataFrame, measure: str) -> DataFrame:
+    """``(src, dst, share)``: each edge's part of its source's total ``measure``.
+
+    Totals are summed before they are shuffled, and the join back can be split,
+    so a hub's edges needn't meet in one task.
+    """
+    totals = edges.groupBy("src").agg(F.sum(measure).alias("_total"))
+    return edges.join(totals, "src").select("src", "dst", (F.col(measure) / F.col("_total")).alias("share"))
 
 
 def _inflow(shares: DataFrame, mass: DataFrame) -> DataFrame:

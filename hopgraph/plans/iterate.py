@@ -10,11 +10,38 @@ costs the round in flight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import json
 
-from hopgraph.session import list_dir, scratch_folder, write_marker
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from hopgraph.session import checkpoint_root, input_version, list_dir, path_exists, scratch_folder, write_marker
 
 _DONE = "_done_round_"
+_FINISHED = "_finished"
+
+
+def resumable_folder(
+    spark: SparkSession, purpose: str, tables_dir: str, tables: list[str], state_dir: str | None = None, **parameters
+) -> str:
+    """The folder of the latest unfinished run over the same files and parameters, or a new one.
+
+    Other inputs or parameters never meet this state, and a finished run is
+    never continued.  Two runs of one job at a time need different ``state_dir``.
+    """
+    known = json.dumps([input_version(spark, tables_dir, tables), sorted(parameters.items())])
+    key = hashlib.sha256(known.encode()).hexdigest()[:16]
+    root = f"{state_dir or checkpoint_root(spark) + '/hopgraph'}/{purpose}-{key}"
+    runs = [int(n.removeprefix("run=")) for n in list_dir(spark, root) if n.startswith("run=")]
+    last = max(runs, default=0)
+    if not runs or path_exists(spark, f"{root}/run={last}/{_FINISHED}"):
+        last += 1
+    return f"{root}/run={last}"
+
+
+def finish(spark: SparkSession, folder: str) -> None:
+    """Mark the run in this folder as complete."""
+    write_marker(spark, f"{folder}/{_FINISHED}")
 
 
 class RoundStore:
@@ -41,6 +68,12 @@ class RoundStore:
         write_marker(self.spark, self._path(f"{_DONE}{k}"), str(k))
         return self.load(k)
 
+    def save_observed(self, k: int, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like ``save``, and the measures taken while the rows were written."""
+        seen = Observation()
+        saved = self.save(k, df.observe(seen, *(c.alias(n) for n, c in measures.items())))
+        return saved, seen.get
+
     def table(self, name: str, build) -> DataFrame:
         """A loop-invariant table, written once and reused by later rounds and restarts."""
         marker = self._path(f"_done_{name}")

@@ -10,34 +10,44 @@
   is ``d`` times what it received, and it is added to its rank.  The run
   stops when no delta exceeds ``tol``.
 
-Rounds are persisted through ``RoundStore``.  A round joins the edge
-table with vertex-sized tables (ranks, deltas, received mass); when the
-written vertex table is known to hold at most ``BROADCAST_VERTICES`` rows,
-those sides are broadcast, so a round costs one shuffle (the sum by target)
-instead of three.  Above the bound the joins are left to AQE.  The converged variant runs
-several rounds per persisted step: once no delta exceeds ``tol`` nobody
+Rounds are persisted through ``RoundStore`` and work on numeric vertex ids, which
+are given once per run; Spark picks each join's way from the tables' sizes.
+The converged variant runs several rounds per persisted step and takes the
+largest delta while the step is written: once no delta exceeds ``tol`` nobody
 sends, every later delta is 0 and the ranks stop changing, so finishing a
 step past convergence gives the same result with fewer jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.plans.flow import DAMPING, edge_shares
+from hopgraph.plans.flow import DAMPING, source_shares
 from hopgraph.plans.iterate import RoundStore
 
 TOLERANCE = 1e-4
 ROUNDS = 10
 ROUNDS_PER_STEP = 4
 
-# Largest vertex table broadcast to every task (rows of a few doubles and a name).
-BROADCAST_VERTICES = 2_000_000
 
+def _numbered(store: RoundStore, vertices: DataFrame, name: str, edges: DataFrame, measure: str):
+    """Vertices with a numeric ``id``, and edge shares between ids; both written once per run."""
+    ids = store.table("ids", lambda: vertices.select(name, F.monotonically_increasing_id().alias("id")))
 
-def _vertex_side(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
+    def shares() -> DataFrame:
+        source = ids.select(F.col(name).alias("src"), F.col("id").alias("_src"))
+        target = ids.select(F.col(name).alias("dst"), F.col("id").alias("_dst"))
+        named = source_shares(edges, measure).join(source, "src").join(target, "dst")
+        return named.select(F.col("_src").alias("src"), F.col("_dst").alias("dst"), "share").repartition("src")
+
+    return ids, store.table("shares", shares)
+
+
+def _received(shares: DataFrame, mass: DataFrame) -> DataFrame:
+    """``(id, received)`` when every source ``id`` sends its ``mass`` along its edges."""
+    sent = shares.join(mass, shares["src"] == mass["id"]).select("dst", (F.col("mass") * F.col("share")).alias("m"))
+    return sent.groupBy(F.col("dst").alias("id")).agg(F.sum("m").alias("received"))
 
 
 def weighted_pagerank(
@@ -48,46 +58,30 @@ def weighted_pagerank(
     damping: float = DAMPING,
     state_dir: str | None = None,
 ) -> DataFrame:
-    """``(item, score)`` after ``rounds`` damped rounds from ``r = 1``."""
+    """``(item, score)`` after ``rounds`` damped rounds from ``r = 1``.
+
+    A ``state_dir`` must hold the state of the same graph and damping or none;
+    with fewer rounds than it holds, the result is that of the round asked for.
+    """
     store = RoundStore(spark, state_dir, "weighted-pagerank")
-    shares = store.table("shares", lambda: edge_shares(edges))
-    items = store.table("items", lambda: vertices.select("item"))
+    ids, shares = _numbered(store, vertices, "item", edges, "weight")
     last = store.last_round()
     if last is None:
-        ranks = store.save(0, items.select("item", F.lit(1.0).alias("score")))
         last = 0
-    else:
-        ranks = store.load(last)
-    small = items.count() <= BROADCAST_VERTICES
+        store.save(0, ids.select("id", F.lit(1.0).alias("mass")))
+    last = min(last, rounds)
+    ranks = store.load(last)
     for k in range(last + 1, rounds + 1):
-        r = _vertex_side(ranks, small)
-        contrib = shares.join(r, shares["src"] == r["item"]).select(
-            F.col("dst"), (F.col("score") * F.col("share")).alias("c")
-        )
-        inflow = _vertex_side(contrib.groupBy("dst").agg(F.sum("c").alias("inflow")), small)
-        nxt = items.join(inflow, items["item"] == inflow["dst"], "left").select(
-            "item",
-            (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-        )
-        ranks = store.save(k, nxt)
-    return ranks
-
-
-def multiplicity_shares(link_counts: DataFrame) -> DataFrame:
-    """``(src, dst, share)`` with ``share = m(u,v) / M(u)``."""
-    total = F.sum("n_links").over(Window.partitionBy("src"))
-    return link_counts.select("src", "dst", (F.col("n_links") / total).alias("share"))
-
-
-def _delta_round(state: DataFrame, shares: DataFrame, damping: float, tol: float, small: bool) -> DataFrame:
-    active = state.where(F.col("delta") > tol).select(F.col("node").alias("src"), "delta")
-    msgs = shares.join(_vertex_side(active, small), "src").select(
-        "dst", (F.col("delta") * F.col("share")).alias("m")
-    )
-    received = _vertex_side(msgs.groupBy("dst").agg(F.sum("m").alias("received")), small)
-    joined = state.join(received, state["node"] == received["dst"], "left")
+        score = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
+        ranks = store.save(k, ids.join(_received(shares, ranks), "id", "left").select("id", score.alias("mass")))
+    return ids.join(ranks, "id").select("item", F.col("mass").alias("score"))
+
+
+def _delta_round(state: DataFrame, shares: DataFrame, damping: float, tol: float) -> DataFrame:
+    active = state.where(F.col("delta") > tol).select("id", F.col("delta").alias("mass"))
     new_delta = F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
-    return joined.select("node", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
+    joined = state.join(_received(shares, active), "id", "left")
+    return joined.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
 
 
 def converged_pagerank(
@@ -103,28 +97,26 @@ def converged_pagerank(
     """``(node, rank)`` by the delta recurrence, run until no delta exceeds ``tol``.
 
     ``nodes`` has one column ``node``; ``link_counts`` is ``(src, dst,
-    n_links)`` over the same node values.
+    n_links)`` over the same node values.  A ``state_dir`` must hold the state
+    of the same graph and parameters or none.
     """
     store = RoundStore(spark, state_dir, "converged-pagerank")
-    shares = store.table("shares", lambda: multiplicity_shares(link_counts))
+    ids, shares = _numbered(store, nodes, "node", link_counts, "n_links")
+    largest = F.max("delta")
     last = store.last_round()
     if last is None:
-        state = store.save(
-            0,
-            nodes.select(
-                "node", F.lit(1.0 - damping).alias("rank"), F.lit(1.0 - damping).alias("delta")
-            ),
-        )
         last = 0
+        start = F.lit(1.0 - damping)
+        state, seen = store.save_observed(0, ids.select("id", start.alias("rank"), start.alias("delta")), delta=largest)
     else:
         state = store.load(last)
-    small = state.count() <= BROADCAST_VERTICES
-    while state.where(F.col("delta") > tol).limit(1).count() > 0:
+        seen = {"delta": state.agg(largest).first()[0]}
+    while (seen["delta"] or 0.0) > tol:
         if last >= max_rounds:
             raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
         step = state
         for _ in range(rounds_per_step):
-            step = _delta_round(step, shares, damping, tol, small)
+            step = _delta_round(step, shares, damping, tol)
         last += rounds_per_step
-        state = store.save(last, step)
-    return state.select("node", "rank")
+        state, seen = store.save_observed(last, step, delta=largest)
+    return ids.join(state, "id").select("node", "rank")

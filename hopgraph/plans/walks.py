@@ -33,9 +33,6 @@ SEED = 42
 TOP_K = 10
 START_BUCKETS = 64
 
-# Largest table of walkers or step probabilities broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
 
 def start_distribution(starts: DataFrame) -> DataFrame:
     """``(step=0, item, p)``: the share of starts at each item."""
@@ -51,8 +48,7 @@ def step_distribution(
 
     Each step is written once (``RoundStore``), so every step's plan is one
     join and one aggregation, and a stopped job resumes at its last step.
-    A step's table has one row per reachable item; when its written row
-    count is at most ``BROADCAST_ROWS`` it is broadcast against the chain.
+    A step's table has one row per reachable item.
     """
     spark = starts.sparkSession
     store = RoundStore(spark, state_dir, "step-distribution")
@@ -64,8 +60,7 @@ def step_distribution(
     else:
         current = store.load(last)
     for t in range(last + 1, steps):
-        side = F.broadcast(current) if current.count() <= BROADCAST_ROWS else current
-        moved = side.join(chain, side["item"] == chain["src"]).select(
+        moved = current.join(chain, current["item"] == chain["src"]).select(
             F.col("dst").alias("item"), (F.col("p") * F.col("pt")).alias("p")
         )
         current = store.save(t, moved.groupBy("item").agg(F.sum("p").alias("p")))
@@ -127,23 +122,16 @@ def _blocked_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _range_lookup(
-    points: DataFrame, blocked: DataFrame, keys: list[str], value: str, small_points: bool = False
-) -> DataFrame:
-    """Attach to every point ``(keys, r)`` the ``value`` of the range holding ``r``.
+def _key_table(blocked: DataFrame, keys: list[str]) -> DataFrame:
+    """``(keys, _total, _width)``: one row for each key of the ranges."""
+    return blocked.select(*keys, "_total", "_width").distinct()
 
-    With ``small_points`` the points (of a size the caller has bounded) are
-    broadcast and the ranges are joined where they lie.
-    """
-    widths = blocked.select(*keys, "_width").distinct()
-    pts = F.broadcast(points) if small_points else points
-    p = pts.join(widths, keys).withColumn("_block", F.floor(F.col("r") / F.col("_width")).cast("long"))
-    if small_points:
-        p = F.broadcast(p)
+
+def _range_lookup(points: DataFrame, blocked: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Attach to every point ``(keys, _width, r)`` the ``value`` of the range holding ``r``."""
+    p = points.withColumn("_block", F.floor(F.col("r") / F.col("_width")).cast("long")).drop("_width")
     joined = p.join(blocked.select(*keys, "_block", "lo", "hi", F.col(value).alias("_value")), [*keys, "_block"])
-    return joined.where((F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi"))).drop(
-        "_block", "_width", "lo", "hi"
-    )
+    return joined.where((F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi"))).drop("_block", "lo", "hi")
 
 
 def start_ranges(starts: DataFrame, buckets: int = START_BUCKETS) -> DataFrame:
@@ -193,11 +181,7 @@ def successor_ranges(transitions: DataFrame) -> DataFrame:
 def sample_starts(
     spark: SparkSession, starts: DataFrame, n: int = WALKS, seed: int = SEED
 ) -> DataFrame:
-    """``(walk_id, item)``: exactly ``n`` draws with replacement from ``starts``.
-
-    The ``n`` draws are broadcast against the start ranges when ``n`` is at
-    most ``BROADCAST_ROWS``, so the ranges are never shuffled.
-    """
+    """``(walk_id, item)``: exactly ``n`` draws with replacement from ``starts``."""
     total = starts.count()
     if total == 0:
         return spark.createDataFrame([], "walk_id long, item string")
@@ -207,7 +191,8 @@ def sample_starts(
         F.lit(0).alias("_k"),
         draw_below(F.lit(total), seed, F.col("id"), F.lit(0)).alias("r"),
     )
-    picked = _range_lookup(walkers, blocked, ["_k"], "item", n <= BROADCAST_ROWS)
+    width = _key_table(blocked, ["_k"]).select("_k", "_width")  # one row
+    picked = _range_lookup(walkers.join(width, "_k"), blocked, ["_k"], "item")
     return picked.select("walk_id", F.col("_value").alias("item"))
 
 
@@ -222,27 +207,24 @@ def random_walks(
 ) -> DataFrame:
     """``(walk_id, step, item)``: ``n`` seeded walks of at most ``steps`` positions.
 
-    The blocked successor ranges are written once and every step's walkers
-    are written too, so each step is a flat plan; there are at most ``n``
-    walkers, and when ``n`` is at most ``BROADCAST_ROWS`` they are broadcast
-    and the ranges are read in place without a shuffle.
+    The blocked successor ranges and one row per source with its total are
+    written once, and every step's walkers are written too, so each step is a
+    flat plan.
     """
     store = RoundStore(spark, state_dir, "random-walks")
     blocked = store.table("successor_blocks", lambda: _blocked_ranges(successor_ranges(transitions), ["src"]))
-    small = n <= BROADCAST_ROWS
     last = store.last_round()
     if last is None:
         current = store.save(0, sample_starts(spark, starts, n, seed))
         last = 0
     else:
         current = store.load(last)
-    totals = blocked.select("src", "_total").distinct()
+    totals = store.table("sources", lambda: _key_table(blocked, ["src"]))
     for s in range(last + 1, steps):
-        walkers = F.broadcast(current) if small else current
-        here = walkers.join(totals, walkers["item"] == totals["src"]).select(
-            "walk_id", "src", draw_below(F.col("_total"), seed, F.col("walk_id"), F.lit(s)).alias("r")
+        here = current.join(totals, current["item"] == totals["src"]).select(
+            "walk_id", "src", "_width", draw_below(F.col("_total"), seed, F.col("walk_id"), F.lit(s)).alias("r")
         )
-        moved = _range_lookup(here, blocked, ["src"], "dst", small)
+        moved = _range_lookup(here, blocked, ["src"], "dst")
         current = store.save(s, moved.select("walk_id", F.col("_value").alias("item")))
     out = None
     for s in range(steps):

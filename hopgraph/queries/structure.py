@@ -11,7 +11,7 @@ from hopgraph.plans import components as cc
 from hopgraph.plans import pagerank as pr
 from hopgraph.plans import triangles as tri
 from hopgraph.plans.graph import SequenceGraph, materialize
-from hopgraph.plans.iterate import RoundStore
+from hopgraph.plans.iterate import RoundStore, finish, resumable_folder
 from hopgraph.queries.common import placement_graph
 
 
@@ -22,9 +22,17 @@ def _state(spark: SparkSession, g: SequenceGraph, state_dir: str | None, purpose
 
 
 def weighted_pagerank(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Ten damped rounds with gap-weighted shares; resumable from ``state_dir``."""
-    store, g = _state(spark, placement_graph(spark, tables_dir), state_dir, "weighted-pagerank")
-    return pr.weighted_pagerank(spark, g.vertices, g.edges, state_dir=store.folder)
+    """Ten damped rounds with gap-weighted shares.
+
+    A stopped run over the same files goes on after its last completed round.
+    """
+    folder = resumable_folder(
+        spark, "weighted-pagerank", tables_dir, ["placements"], state_dir, rounds=pr.ROUNDS, damping=pr.DAMPING
+    )
+    store, g = _state(spark, placement_graph(spark, tables_dir), folder, "weighted-pagerank")
+    ranks = pr.weighted_pagerank(spark, g.vertices, g.edges, state_dir=store.folder)
+    finish(spark, folder)
+    return ranks
 
 
 def converged_item_pagerank(spark: SparkSession, g: SequenceGraph, state_dir: str | None = None) -> DataFrame:
@@ -36,8 +44,16 @@ def converged_item_pagerank(spark: SparkSession, g: SequenceGraph, state_dir: st
 
 
 def pagerank_converged(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """PageRank to a tolerance over visit-ordered links counted by multiplicity."""
-    return converged_item_pagerank(spark, placement_graph(spark, tables_dir), state_dir)
+    """PageRank to a tolerance over visit-ordered links counted by multiplicity.
+
+    A stopped run over the same files goes on after its last completed step.
+    """
+    folder = resumable_folder(
+        spark, "converged-pagerank", tables_dir, ["placements"], state_dir, tolerance=pr.TOLERANCE, damping=pr.DAMPING
+    )
+    ranks = converged_item_pagerank(spark, placement_graph(spark, tables_dir), folder)
+    finish(spark, folder)
+    return ranks
 
 
 def java_ids(g: SequenceGraph) -> DataFrame:
@@ -56,17 +72,18 @@ def java_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canonical_link_table(g: SequenceGraph) -> DataFrame:
-    """Links with both ends replaced by Java ids, smaller id first."""
-    ids = java_ids(g)
-    s = ids.select(F.col("item").alias("src"), F.col("id").alias("sid"))
-    d = ids.select(F.col("item").alias("dst"), F.col("id").alias("did"))
-    links = g.links.join(s, "src").join(d, "dst")
+    """Links with both ends replaced by Java ids, smaller id first.
+
+    Names are hashed inside each history, before links are made from it.
+    """
+    hashed = g.sequences.withColumn("items", F.transform("items", java_string_hash))
+    links = SequenceGraph(hashed, g.key).links
     return links.select(
         g.key,
         "src_pos",
         "dst_pos",
-        F.least("sid", "did").alias("src_id"),
-        F.greatest("sid", "did").alias("dst_id"),
+        F.least("src", "dst").alias("src_id"),
+        F.greatest("src", "dst").alias("dst_id"),
         "weight",
     )
 
@@ -80,9 +97,11 @@ def pagerank_canonical(spark: SparkSession, tables_dir: str, state_dir: str | No
     """Converged PageRank on the id graph with links oriented by Java id."""
     store, g = _state(spark, placement_graph(spark, tables_dir), state_dir, "canonical-pagerank")
     state_dir = store.folder
-    links = canonical_link_table(g)
-    counts = links.groupBy(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).agg(
-        F.count(F.lit(1)).alias("n_links")
+    source, target = java_string_hash("src"), java_string_hash("dst")
+    counts = (
+        g.edges.select(F.least(source, target).alias("src"), F.greatest(source, target).alias("dst"), "n_links")
+        .groupBy("src", "dst")
+        .agg(F.sum("n_links").alias("n_links"))
     )
     ids = java_ids(g)
     nodes = ids.select(F.col("id").alias("node")).distinct()

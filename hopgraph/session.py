@@ -3,7 +3,6 @@ folder where jobs cut lineage and keep restartable state."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,32 +54,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/hopgraph/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Spark's own readers and writers resolve them."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, for local and Hadoop file systems alike."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _hadoop_path(spark, path)
     return fs.exists(jpath)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
-    if is_local_path(path):
-        p = local_fs_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _hadoop_path(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
@@ -88,29 +75,18 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (used to commit a completed step)."""
-    if is_local_path(path):
-        p = local_fs_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _hadoop_path(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    if is_local_path(path):
-        p = local_fs_path(path)
-        if not os.path.exists(p):
-            return None
-        with open(p, encoding="utf-8") as fh:
-            return fh.read()
-    if not path_exists(spark, path):
-        return None
-    return spark.sparkContext.wholeTextFiles(path).first()[1]
+def input_version(spark: SparkSession, folder: str, names: list[str]) -> list[tuple[str, int, int]]:
+    """Path, size and time of each file of these tables, to tell whether saved state still fits them."""
+    found = []
+    for name in names:
+        fs, jpath = _hadoop_path(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        status = fs.getFileStatus(jpath)
+        files = fs.listStatus(jpath) if status.isDirectory() else [status]
+        found += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
+    return found
