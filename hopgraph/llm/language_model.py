@@ -37,7 +37,7 @@ END = 256
 BASES = np.cumsum([0, *SLOTS])
 #: A context that occurs 4 times as often lies in the next bucket.
 BUCKETS = 12
-EM_STEPS = 12
+EM_STEPS, WORD_EM_STEPS = 12, 100
 #: One training document in so many is deleted to learn the weights.
 DELETED = 10
 #: The end of a text is a token too; words never hold white space.
@@ -176,7 +176,7 @@ def _expected(model: WordModel, words: pa.Array, estimated: np.ndarray, deleted:
         weights = (uses + 0.01) / (uses + 0.01).sum(axis=1, keepdims=True)
     chance = np.exp(model.spelled(spelling, len(words), weights))
     own, weight = estimated / model.total, 0.9
-    for _ in range(EM_STEPS):
+    for _ in range(WORD_EM_STEPS):
         share = weight * own / (weight * own + (1 - weight) * chance)
         weight = float((share * deleted).sum() / max(1, deleted.sum()))
     last = np.zeros(orders)
