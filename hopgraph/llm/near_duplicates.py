@@ -34,6 +34,8 @@ BYTES_PER_SLICE = 8_000_000
 EXTRA_PERCENT = 8
 #: Tokens in one block of a group.
 BLOCK_TOKENS = 1_500_000
+#: Bits of the filter on ids that every task gets: 16 MB, however many ids there are.
+FILTER_BITS = 2**27
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +155,23 @@ def promising(rows: DataFrame, percent: int) -> DataFrame:
     return sets.join(totals, "digest").where(F.col("_credit") >= least).select("digest", "doc_id")
 
 
+def texts_of(df: DataFrame, ids: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """``(doc_id, text)`` of the rows whose id is among ``ids``.
+
+    A bitmap of hashed ids drops most other rows where they are read, so that
+    their texts aren't shuffled; the join after it is exact.  The more ids the
+    bitmap holds, the fewer rows it drops.
+    """
+    ids = ids.select("doc_id").distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(filter_bits))
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = ids.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    rows = df.select(F.col("doc_id").cast("long"), "text")
+    octet = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    likely = rows.join(F.broadcast(bitmaps), (bucket == F.col("_bucket")) & (F.getbit(octet, bit % 8) == 1))
+    return likely.select("doc_id", "text").join(ids, "doc_id")
+
+
 def with_sets(df: DataFrame, words: int) -> DataFrame:
     """``(doc_id, n, tokens)`` for rows of ``(doc_id, text)``."""
 
@@ -291,8 +310,7 @@ def near_duplicate_groups(
     """
     rows = written(described(df, words, percent), "shingle-probes")
     chosen = written(promising(rows, percent), "promising")
-    texts = df.select(F.col("doc_id").cast("long"), "text").join(chosen.select("doc_id").distinct(), "doc_id")
-    sets = written(with_sets(texts, words).dropDuplicates(["doc_id"]), "shingle-sets")
+    sets = written(with_sets(texts_of(df, chosen), words).dropDuplicates(["doc_id"]), "shingle-sets")
     labels = linked(sets, leaders(sets, percent), percent, block_tokens)
     classes = (
         rows.where("n_shingles > 0")

@@ -69,3 +69,13 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [
         (0, 0, 0), (0, 1, 0), (0, 1, 7), (7, 1, 7), (7, 1, 7)
     ]
+
+
+@pytest.mark.parametrize("filter_bits", [2**9, 2**27])
+def test_only_the_texts_asked_for_are_read(spark, filter_bits):
+    """However full the bitmap is, the rows are those of an exact join."""
+    rows = [(i, f"text {i}") for i in range(3000)] + [(7, "again"), (None, "no id")]
+    ids = [(i,) for i in range(0, 4000, 7)] + [(7,), (None,)]
+    docs, asked = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(ids, "doc_id long")
+    found = near_duplicates.texts_of(docs, asked, filter_bits).collect()
+    assert sorted(map(tuple, found)) == sorted(r for r in rows if r[0] is not None and r[0] % 7 == 0)
