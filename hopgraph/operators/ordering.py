@@ -68,9 +68,14 @@ def top_k_per_group(
 def rank_in_group(
     df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], name: str = "rank"
 ) -> DataFrame:
-    """Full ranking ``1..`` within each group (groups are hash-partitioned)."""
-    w = Window.partitionBy(*group_by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
+    """Full ranking ``1..`` within each group; a group may be larger than a task.
+
+    All rows are numbered in the order of group and ``order_by``, and each
+    group's first number is taken off.  Rows with a null in ``group_by`` go.
+    """
+    placed = with_position(df, [*map(F.col, group_by), *order_by], name)
+    first = placed.groupBy(*group_by).agg(F.min(name).alias("_first"))
+    return placed.join(first, list(group_by)).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
 def score_order(score: str, item: str = "item", digits: int = 9) -> list[Column]:

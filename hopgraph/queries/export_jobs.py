@@ -14,6 +14,8 @@ from hopgraph.operators.ordering import score_order, top_k, top_k_per_group
 from hopgraph.plans import flow, walks as wk
 from hopgraph.plans import components as cc
 from hopgraph.plans import triangles as tri
+from hopgraph.plans.graph import materialize
+from hopgraph.plans.iterate import RoundStore
 from hopgraph.queries.common import export_graph
 from hopgraph.queries.structure import converged_item_pagerank, graph_components
 from hopgraph.session import scratch_folder
@@ -83,7 +85,7 @@ def history_pagerank_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Converged PageRank of the export's employers, written as sorted pair lines."""
     out = out_dir or scratch_folder(spark, "history-pagerank")
     _quarantine(spark, tables_dir, out)
-    ranks = converged_item_pagerank(spark, export_graph(spark, tables_dir), f"{out}/rounds")
+    ranks = converged_item_pagerank(spark, export_graph(spark, tables_dir))
     write_pairs(ranks, f"{out}/ranks", "item", "rank", [F.col("rank").desc(), F.col("item").asc()])
     return ranks
 
@@ -92,7 +94,7 @@ def history_components_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """Components of the export's link graph: label lines and member-list JSON lines."""
     out = out_dir or scratch_folder(spark, "history-components")
     _quarantine(spark, tables_dir, out)
-    comps = graph_components(spark, export_graph(spark, tables_dir), f"{out}/rounds")
+    comps = graph_components(spark, export_graph(spark, tables_dir))
     table = f"{out}/labels"
     comps.write.mode("overwrite").parquet(table)
     labels = spark.read.parquet(table)
@@ -111,8 +113,9 @@ def history_triangles_job(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def history_damped_rank_top10(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Top ten of the one-hop damped rank: by rank, per square-root visit and per visit."""
-    g = export_graph(spark, tables_dir)
-    ranks = flow.damped_scores(g.vertices, g.edges)
+    store = RoundStore(spark, None, "history-damped-rank")
+    g = materialize(export_graph(spark, tables_dir), store)
+    ranks = store.table("scores", lambda: flow.damped_scores(g.vertices, g.edges))
     c = F.col("visits").cast("double")
     listings = {
         "rank": F.col("score"),

@@ -167,13 +167,15 @@ def industry_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     employers = read_table(spark, tables_dir, "employers")
     resolved = pl.resolve_employer_names(placements(spark, tables_dir), employers)
     moves = build_graph(pl.truncated_histories(resolved), "student_id").moves
-    sector = employers.select(F.col("name").alias("_name"), F.col("industry"))
-    s = sector.select(F.col("_name").alias("src"), F.col("industry").alias("src_industry"))
-    d = sector.select(F.col("_name").alias("dst"), F.col("industry").alias("dst_industry"))
-    tagged = moves.join(s, "src", "left").join(d, "dst", "left").select(
+    pairs = moves.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    sector = employers.groupBy("name").agg(F.min("industry").alias("industry"))  # names may repeat
+    s = sector.select(F.col("name").alias("src"), F.col("industry").alias("src_industry"))
+    d = sector.select(F.col("name").alias("dst"), F.col("industry").alias("dst_industry"))
+    tagged = pairs.join(s, "src", "left").join(d, "dst", "left").select(
         F.coalesce("src_industry", F.lit("unknown")).alias("src_industry"),
         F.coalesce("dst_industry", F.lit("unknown")).alias("dst_industry"),
+        "n",
     )
-    counts = tagged.groupBy("src_industry", "dst_industry").agg(F.count(F.lit(1)).alias("n"))
+    counts = tagged.groupBy("src_industry", "dst_industry").agg(F.sum("n").alias("n"))
     total = F.sum("n").over(Window.partitionBy("src_industry"))
     return counts.select("src_industry", "dst_industry", "n", (F.col("n") / total).alias("p"))

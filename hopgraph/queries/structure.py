@@ -178,7 +178,7 @@ def profile(spark: SparkSession, g: SequenceGraph) -> DataFrame:
         int(edge_stats[0]),
         int(edge_stats[1]),
         scalar(g.items.join(with_out, "item", "left_anti")),
-        scalar(graph_components(spark, g).select("representative").distinct()),
+        scalar(cc.java_components(spark, g.sequences, g.items).select("representative").distinct()),
         scalar(g.items.join(linked, "item", "left_anti")),
         scalar(tri.triangles(g.simple_edges)),
     )
@@ -187,4 +187,5 @@ def profile(spark: SparkSession, g: SequenceGraph) -> DataFrame:
 
 def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row profile of the employer graph."""
-    return profile(spark, placement_graph(spark, tables_dir))
+    _, g = _state(spark, placement_graph(spark, tables_dir), None, "graph-profile")
+    return profile(spark, g)
