@@ -98,10 +98,10 @@ def _differing_bits(a: str, b: str, digits: int) -> Column:
     return reduce(lambda x, y: x + y, parts)
 
 
-def near_fingerprints(prints: DataFrame, radius: int = RADIUS, bits: int = 64) -> DataFrame:
+def near_fingerprints(prints: DataFrame, radius: int = RADIUS, bits: int = BITS) -> DataFrame:
     """``(a, b, distance)``: all pairs of distinct fingerprints at most ``radius`` bits apart, ``a < b``.
 
-    ``prints`` has a column ``fingerprint``; documents with one fingerprint are
+    ``prints`` has a column ``fingerprint`` of ``bits / 4`` hex digits; documents with one fingerprint are
     members of it and aren't paired with each other.  Null fingerprints match
     nothing.
     """

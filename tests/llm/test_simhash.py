@@ -19,7 +19,21 @@ def test_search_finds_all_pairs_in_the_radius(spark):
             (a, b, (int(a, 16) ^ int(b, 16)).bit_count())
             for a in hexes for b in hexes if a < b and (int(a, 16) ^ int(b, 16)).bit_count() <= radius
         }
-        assert {tuple(r) for r in simhash.near_fingerprints(df, radius).collect()} == expected
+        assert {tuple(r) for r in simhash.near_fingerprints(df, radius, 64).collect()} == expected
+
+
+def test_search_takes_the_fingerprints_of_documents(spark):
+    words = [f"word{i}" for i in range(4000)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"]), " ".join(reversed(words)), " ".join(words)]
+    prints = simhash.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r.fingerprint for r in prints.collect()}
+
+    def distance(a: int, b: int) -> int:
+        return (int(found[a], 16) ^ int(found[b], 16)).bit_count()
+
+    assert found[0] == found[3] and 0 < distance(0, 1) < 40 < distance(0, 2)
+    near = {frozenset((r.a, r.b)): r.distance for r in simhash.near_fingerprints(prints, distance(0, 1)).collect()}
+    assert near == {frozenset((found[0], found[1])): distance(0, 1)}
 
 
 def test_edits_follow_descending_ids(spark):
