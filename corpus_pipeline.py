@@ -38,10 +38,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates, and those without an id or words."""
+    """The first document of each group of near duplicates, and those with words but no id.
+
+    Equal texts without words are a group too: copies whose lines an earlier
+    document holds end as such texts.
+    """
+    text = F.coalesce("text", F.lit(""))
+    worded = text.rlike(r"[^\x20\x09-\x0d]")
     groups = near_duplicates.near_duplicate_groups(docs)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    first = F.min_by(F.struct(*docs.columns), F.coalesce("doc_id", F.lit(2**63 - 1)))
+    wordless = docs.where(~worded).groupBy(text.alias("_text")).agg(first.alias("_first")).select("_first.*")
+    return docs.where(worded).join(later, "doc_id", "left_anti").select(docs.columns).unionByName(wordless)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
