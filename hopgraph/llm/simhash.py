@@ -5,14 +5,16 @@ its letters, so that chance pairs of short common words count little.  Each
 term's hash votes on every bit, for it where the hash has a one and against it
 where it has a zero, and the fingerprint keeps the signs.
 
-Two fingerprints that differ in at most ``radius`` bits agree on at least one
-of ``radius + 1`` blocks.  Each block's table holds the fingerprints permuted so
-that this block comes first; equal leading blocks meet, and the rest is compared.
+Two fingerprints that differ in at most ``radius`` bits agree on at least two
+of ``radius + 2`` blocks.  Each pair of blocks has a table of the fingerprints
+permuted so that these two come first; equal leading blocks meet, and the rest is
+compared.  One block alone would be too short to tell fingerprints apart.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from functools import reduce
 
 import numpy as np
@@ -24,7 +26,8 @@ from hopgraph.llm.storage import cut_points
 from hopgraph.llm.words import coded_words, mixed, slices, word_hashes
 
 BITS = 256
-RADIUS = 3
+#: Cosine of two documents' weighted terms from which they count as near: one replaced word in 200.
+SIMILARITY = 0.99
 BYTES_PER_SLICE = 4_000_000
 #: Rows whose votes are counted together.
 ROWS_PER_COUNT = 256
@@ -98,26 +101,37 @@ def _differing_bits(a: str, b: str, digits: int) -> Column:
     return reduce(lambda x, y: x + y, parts)
 
 
-def near_fingerprints(prints: DataFrame, radius: int = RADIUS, bits: int = BITS) -> DataFrame:
+def radius_for(similarity: float = SIMILARITY, bits: int = BITS) -> int:
+    """Bits within which nearly all documents of at least this similarity differ.
+
+    A bit differs with the chance that a random plane parts the two documents'
+    terms; the radius lies three standard deviations above the mean.
+    """
+    chance = math.acos(similarity) / math.pi
+    return math.ceil(bits * chance + 3 * math.sqrt(bits * chance * (1 - chance)))
+
+
+def near_fingerprints(prints: DataFrame, radius: int | None = None, bits: int = BITS) -> DataFrame:
     """``(a, b, distance)``: all pairs of distinct fingerprints at most ``radius`` bits apart, ``a < b``.
 
     ``prints`` has a column ``fingerprint`` of ``bits / 4`` hex digits; documents with one fingerprint are
     members of it and aren't paired with each other.  Null fingerprints match
-    nothing.
+    nothing.  Without a radius, it is that of ``SIMILARITY`` at this width.
     """
+    radius = radius_for(bits=bits) if radius is None else radius
     digits = bits // 4
-    edges = [round(i * digits / (radius + 1)) for i in range(radius + 2)]
+    edges = [round(i * digits / (radius + 2)) for i in range(radius + 3)]
     distinct = prints.select("fingerprint").where(F.col("fingerprint").isNotNull()).distinct()
+    blocks = F.array(*[F.substring("fingerprint", lo + 1, hi - lo) for lo, hi in zip(edges, edges[1:])])
 
     def table(name: str) -> DataFrame:
-        blocks = [
-            F.struct(F.lit(k).alias("block"), F.substring("fingerprint", lo + 1, hi - lo).alias("lead"))
-            for k, (lo, hi) in enumerate(zip(edges, edges[1:]))
-        ]
-        tables = distinct.select(F.col("fingerprint").alias(name), F.explode(F.array(*blocks)).alias("_t"))
-        return tables.select(name, "_t.block", "_t.lead")
-
-    met = table("a").join(table("b"), ["block", "lead"]).where(F.col("a") < F.col("b"))
+        firsts = distinct.select(
+            F.col("fingerprint").alias(name), blocks.alias("_blocks"), F.posexplode(blocks).alias("first", "lead")
+        )
+        both = firsts.select(name, "first", "lead", F.posexplode("_blocks").alias("second", "next"))
+        return both.where(F.col("first") < F.col("second"))
+
+    met = table("a").join(table("b"), ["first", "second", "lead", "next"]).where(F.col("a") < F.col("b"))
     near = met.withColumn("distance", _differing_bits("a", "b", digits)).where(F.col("distance") <= radius)
     return near.select("a", "b", "distance").distinct()
 

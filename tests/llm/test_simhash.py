@@ -36,6 +36,25 @@ def test_search_takes_the_fingerprints_of_documents(spark):
     assert near == {frozenset((found[0], found[1])): distance(0, 1)}
 
 
+def test_default_search_finds_lightly_edited_texts(spark):
+    draw = random.Random(5)
+    pool = ["".join(draw.choices("abcdefghi", k=draw.randint(2, 9))) for _ in range(3000)]
+    texts = []
+    for _ in range(100):
+        words = draw.choices(pool, k=300)
+        edited = list(words)
+        edited[draw.randrange(300)] = "replaced"
+        texts += [" ".join(words), " ".join(edited)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for bits in (64, 256):
+        prints = simhash.fingerprints(df, bits).cache()
+        of = {r.doc_id: r.fingerprint for r in prints.collect()}
+        near = {frozenset((r.a, r.b)) for r in simhash.near_fingerprints(prints, bits=bits).collect()}
+        found = [of[i] == of[i + 1] or frozenset((of[i], of[i + 1])) in near for i in range(0, 200, 2)]
+        assert sum(found) >= 97
+        assert len(near) <= 100
+
+
 def test_edits_follow_descending_ids(spark):
     draw = random.Random(4)
     pool = ["".join(draw.choices("abcdefghié", k=draw.randint(2, 9))) for _ in range(800)]
