@@ -1,23 +1,22 @@
 """Scoring texts by a language model with deleted interpolation.
 
 A word's probability mixes maximum-likelihood estimates of falling order: the
-word itself, then its characters given the last 3, 2, 1 and 0 characters, from a
-mark before the word to a mark after it.  All words that no training text has
-are one word to the model, which gets what spelling leaves to them.  How much
-each character order counts depends on how often the longest context occurs;
-these weights, and the word's own, are learned by expectation-maximisation on a
-deleted part of the training texts, whose counts the estimates leave out.
-
-Counts cover all training documents.  A document is scored from the values of
-its distinct words: texts are coded in chunks, each chunk asks once for each of
-its words, and the answers come back to the chunk.  Character contexts are
-hashed into tables of a fixed size, which alone are broadcast.
+word after the one before it, the word itself, then its characters given the
+last 3, 2, 1 and 0 characters, from a mark before the word to a mark after it.
+All words that no training text has are one word to the model, which gets what
+spelling leaves to them.  How much the pair and each character order count
+depends on how often the longest context occurs; these weights, and the word's
+own, are learned by expectation-maximisation on a deleted part of the training
+texts, whose counts the estimates leave out.
+
+Counts cover all training documents and are keyed by the real contexts.  Texts
+are coded in chunks, each chunk asks once for each of its words and word pairs,
+and the answers come back to the chunk.  Pairs travel as compressed blocks of
+sorted keys, one for each chunk and bucket of pairs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,29 +26,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import written
-from hopgraph.llm.words import coded_words, mixed, slices
+from hopgraph.llm.words import coded_words, slices
 
 BYTES_PER_CHUNK = 16_000_000
-#: Slots for the contexts of each order, and symbols: 256 bytes and the end mark.
-SLOTS = [1, 256, 4096, 16384]
+WORDS_PER_BLOCK = 200_000
+#: Character contexts are up to so long; a symbol takes 9 bits: 256 bytes and the end mark.
+LONGEST = 3
 SYMBOLS = 257
 END = 256
-BASES = np.cumsum([0, *SLOTS])
 #: A context that occurs 4 times as often lies in the next bucket.
 BUCKETS = 12
-EM_STEPS, WORD_EM_STEPS = 12, 100
+#: Weights have settled when a step raises the mean log probability of an event by less.
+SETTLED = 0.0001
 #: One training document in so many is deleted to learn the weights.
 DELETED = 10
-#: The end of a text is a token too; words never hold white space.
+#: The end of a text is a token too, and the context of a text's first word; words never hold white space.
 TEXT_END = "\n"
 
 
 def coded_texts(df: DataFrame) -> DataFrame:
-    """Chunks of documents: ``(chunk, ids, held_out, texts, words, seen, deleted)``.
+    """Chunks of documents: ``(chunk, ids, held_out, away, texts, words, seen, deleted)``.
 
     ``texts`` holds the places of each document's tokens among ``words``,
     compressed; ``seen`` and ``deleted`` count a word in the chunk's training
-    texts and in their deleted part.  ``df`` has ``doc_id``, ``held_out``,
+    texts and in their deleted part, whose documents are ``away``.  ``df`` has ``doc_id``, ``held_out``,
     ``deleted`` and ``text``.
     """
 
@@ -74,6 +74,7 @@ def coded_texts(df: DataFrame) -> DataFrame:
                     pa.array([chunk], pa.int64()),
                     pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
                     pa.array([part.column(1).to_pylist()], pa.list_(pa.bool_())),
+                    pa.array([away.tolist()], pa.list_(pa.bool_())),
                     pa.array([zstandard.compress(payload, 3)], pa.binary()),
                     pa.ListArray.from_arrays(
                         pa.array([0, size + 1], pa.int32()),
@@ -86,173 +87,278 @@ def coded_texts(df: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = (
-        "chunk long, ids array<long>, held_out array<boolean>, texts binary, "
+        "chunk long, ids array<long>, held_out array<boolean>, away array<boolean>, texts binary, "
         "words array<string>, seen array<long>, deleted array<long>"
     )
     names = [f.split()[0] for f in schema.split(", ")]
     return df.select("doc_id", "held_out", "deleted", "text").mapInArrow(run, schema)
 
 
-@dataclass
-class Spelling:
-    """The characters of a batch of words: each event is a symbol after its contexts."""
-
-    word: np.ndarray
-    cells: np.ndarray
-
-    @staticmethod
-    def of(words: pa.Array) -> Spelling:
-        """``cells[:, k]`` is the event's cell in the joined tables of all orders."""
-        words = words.cast(pa.large_string())
-        data = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
-        sizes = np.asarray(pc.binary_length(words), np.int64)
-        ends = np.cumsum(sizes + 1)
-        symbol = np.full(ends[-1] if len(ends) else 0, END, np.int64)
-        inside = np.ones(len(symbol), bool)
-        inside[ends - 1] = False
-        symbol[inside] = data
-        word = np.repeat(np.arange(len(sizes)), sizes + 1)
-        cells = np.empty((len(symbol), len(SLOTS)), np.int64)
-        context = np.zeros(len(symbol), np.uint64)
-        for k, slots in enumerate(SLOTS):
-            if k:
-                before = np.concatenate((np.full(k, END), symbol[:-k])) if k <= len(symbol) else np.full(len(symbol), END)
-                own = np.concatenate((np.full(k, -1), word[:-k])) if k <= len(word) else np.full(len(word), -1)
-                before = np.where(own == word, before, END)  # the mark before a word
-                context = mixed(context * np.uint64(512) + before.astype(np.uint64) + np.uint64(1))
-            slot = (context % np.uint64(slots)).astype(np.int64)
-            cells[:, k] = (BASES[k] + slot) * SYMBOLS + symbol
-        return Spelling(word, cells)
-
-
-@dataclass
-class WordModel:
-    """Estimates of every order and the weights that mix them."""
-
-    shares: np.ndarray
-    bucket: np.ndarray
-    total: int
-    weights: np.ndarray | None = None
-    word_weight: float = 0.9
-
-    @staticmethod
-    def of(cells: np.ndarray, counts: np.ndarray, total: int) -> WordModel:
-        table = np.zeros(BASES[-1] * SYMBOLS, np.float32)
-        table[cells] = counts
-        table = table.reshape(-1, SYMBOLS)
-        sums = table.sum(axis=1)
-        table /= np.maximum(1, sums)[:, None]
-        bucket = np.minimum(BUCKETS - 1, np.log2(1 + sums) // 2).astype(np.int8)
-        return WordModel(table.ravel(), bucket, max(1, total))
-
-    def parts(self, spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
-        """Each event's estimates, a uniform one last, and the bucket of its longest context."""
-        estimates = np.full((len(spelling.word), len(SLOTS) + 1), 1 / SYMBOLS)
-        estimates[:, :-1] = self.shares[spelling.cells]
-        return estimates, self.bucket[spelling.cells[:, -1] // SYMBOLS]
-
-    def spelled(self, spelling: Spelling, n: int, weights: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each word's probability by its characters."""
-        estimates, bucket = self.parts(spelling)
-        return np.bincount(spelling.word, np.log((estimates * weights[bucket]).sum(axis=1)), n)
-
-
-def _expected(model: WordModel, words: pa.Array, estimated: np.ndarray, deleted: np.ndarray) -> np.ndarray:
-    """Deleted words' expected uses of each estimate, at the weights that suit this batch.
-
-    Rows are buckets; the last row holds the uses of the word's own estimate
-    and of its spelling.
+def spelled_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol of the words with the three before it, 9 bits each, and the word it is from."""
+    words = words.cast(pa.large_string())
+    data = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
+    sizes = np.asarray(pc.binary_length(words), np.int64)
+    ends = np.cumsum(sizes + 1)
+    symbol = np.full(ends[-1] if len(ends) else 0, END, np.int64)
+    inside = np.ones(len(symbol), bool)
+    inside[ends - 1] = False
+    symbol[inside] = data
+    word = np.repeat(np.arange(len(sizes)), sizes + 1)
+    place = np.arange(len(symbol)) - (ends - sizes - 1)[word]
+    gram = symbol.copy()
+    for k in range(1, LONGEST + 1):
+        before = np.where(place >= k, np.roll(symbol, k), END)  # the mark before a word
+        gram |= before << (9 * k)
+    return gram, word
+
+
+def bucket_of(times: Column) -> Column:
+    return F.least(F.lit(BUCKETS - 1), F.floor(F.log2(1 + times) / 2)).cast("int")
+
+
+def settled_weights(events: DataFrame, orders: int, buckets: int = BUCKETS) -> np.ndarray:
+    """Weights of each bucket's estimates that make the events likeliest.
+
+    ``events`` has ``bucket``, ``times`` and the estimates ``e0``, ``e1`` ...  Each
+    step sums the expected uses of every estimate over all events.
     """
-    spelling = Spelling.of(words)
-    estimates, bucket = model.parts(spelling)
-    times = deleted[spelling.word].astype(np.float64)
-    orders = estimates.shape[1]
-    weights = np.full((BUCKETS, orders), 1 / orders)
-    uses = np.zeros((BUCKETS, orders))
-    for _ in range(EM_STEPS):
-        joint = estimates * weights[bucket]
-        joint *= (times / joint.sum(axis=1))[:, None]
-        uses = np.column_stack([np.bincount(bucket, joint[:, k], BUCKETS) for k in range(orders)])
-        weights = (uses + 0.01) / (uses + 0.01).sum(axis=1, keepdims=True)
-    chance = np.exp(model.spelled(spelling, len(words), weights))
-    own, weight = estimated / model.total, 0.9
-    for _ in range(WORD_EM_STEPS):
-        share = weight * own / (weight * own + (1 - weight) * chance)
-        weight = float((share * deleted).sum() / max(1, deleted.sum()))
-    last = np.zeros(orders)
-    last[:2] = weight * deleted.sum(), (1 - weight) * deleted.sum()
-    return np.vstack((uses, last))
-
-
-def learn(counts: DataFrame) -> WordModel:
-    """The model of a table of ``(word, seen, deleted)``."""
-    spark = counts.sparkSession
-
-    def spell(batches):
-        """Sums over each task's words, so that few rows leave it."""
-        size = BASES[-1] * SYMBOLS
-        seen, deleted = np.zeros(size), np.zeros(size)
+    weights = np.full((buckets, orders), 1 / orders)
+    before = -np.inf
+    while True:
+        shared = F.array(*[F.array(*map(F.lit, row)) for row in weights.tolist()])
+        parts = [F.col(f"e{k}") * shared[F.col("bucket")][k] for k in range(orders)]
+        joint = events.select("bucket", "times", *[p.alias(f"j{k}") for k, p in enumerate(parts)])
+        total = sum((F.col(f"j{k}") for k in range(1, orders)), F.col("j0"))
+        expected = [F.sum(F.col("times") * F.col(f"j{k}") / total) for k in range(orders)]
+        uses, likelihood = np.full((buckets, orders), 0.01), 0.0
+        for bucket, fit, *found in (
+            joint.groupBy("bucket").agg(F.sum(F.col("times") * F.log(total)), *expected).collect()
+        ):  # one row for each bucket
+            uses[bucket] += found
+            likelihood += fit
+        weights = uses / uses.sum(axis=1, keepdims=True)
+        if likelihood - before < SETTLED * uses.sum():
+            return weights
+        before = likelihood
+
+
+def word_blocks(counts: DataFrame) -> DataFrame:
+    """Blocks of the distinct words: ``(block, words, seen, kept, grams, gram_seen, gram_deleted)``.
+
+    ``kept`` counts a word outside the deleted part.
+    """
+    names = ["block", "words", "seen", "kept", "grams", "gram_seen", "gram_deleted"]
+
+    def run(batches):
+        block = TaskContext.get().partitionId() << 32
+        held, size = [], 0
+
+        def made():
+            table = pa.Table.from_batches(held).combine_chunks()
+            words, seen, deleted = (table.column(i).chunk(0) for i in range(3))
+            gram, word = spelled_grams(words)
+            grams, code = np.unique(gram, return_inverse=True)
+            seen, deleted = np.asarray(seen), np.asarray(deleted)
+            sums = [np.bincount(code, n[word], len(grams)).astype(np.int64) for n in (seen, deleted)]
+            lists = [words, pa.array(seen), pa.array(seen - deleted), pa.array(grams), *map(pa.array, sums)]
+            columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
+            return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *columns], names=names)
+
         for batch in batches:
-            spelling = Spelling.of(batch.column(0))
-            for sums, column in ((seen, 1), (deleted, 2)):
-                times = np.asarray(batch.column(column), np.float64)[spelling.word]
-                for k in range(len(SLOTS)):
-                    lo, hi = BASES[k] * SYMBOLS, BASES[k + 1] * SYMBOLS
-                    sums[lo:hi] += np.bincount(spelling.cells[:, k] - lo, times, hi - lo)
-        used = np.flatnonzero(seen)
-        columns = [pa.array(used), pa.array(seen[used]), pa.array(deleted[used])]
-        yield pa.RecordBatch.from_arrays(columns, names=["cell", "seen", "deleted"])
-
-    cells = (
-        counts.where("seen > 0")
-        .mapInArrow(spell, "cell long, seen double, deleted double")
-        .groupBy("cell")
-        .agg(F.sum("seen").alias("seen"), F.sum("deleted").alias("deleted"))
-        .toArrow()  # the tables' size is fixed
+            if len(batch):
+                held.append(batch)
+                size += len(batch)
+            if size >= WORDS_PER_BLOCK:
+                yield made()
+                held, size, block = [], 0, block + 1
+        if held:
+            yield made()
+
+    schema = "block long, words array<string>, " + ", ".join(f"{n} array<long>" for n in names[2:])
+    return counts.select("word", "seen", "deleted").mapInArrow(run, schema)
+
+
+def gram_estimates(blocks: DataFrame) -> DataFrame:
+    """Every gram's estimates of all orders, with the deleted part left out (``kept_e0`` ...) and in (``seen_e0`` ...).
+
+    The longest order comes first and a uniform estimate last; ``kept_bucket``
+    and ``seen_bucket`` are those of the longest context.  ``deleted`` counts the
+    gram in the deleted part.
+    """
+    grams = (
+        blocks.select(F.inline(F.arrays_zip("grams", "gram_seen", "gram_deleted")))
+        .groupBy(F.col("grams").alias("gram"))
+        .agg(F.sum("gram_seen").alias("seen"), F.sum("gram_deleted").alias("deleted"))
     )
-    cell, seen, deleted = (np.asarray(cells[c]) for c in ("cell", "seen", "deleted"))
-    totals = counts.agg(F.sum("seen"), F.sum("deleted")).first()
-    all_seen, all_deleted = (int(t or 0) for t in totals)
-    estimate = spark.sparkContext.broadcast(WordModel.of(cell, seen - deleted, all_seen - all_deleted))
+    grams = written(grams.withColumn("kept", F.col("seen") - F.col("deleted")), "gram-counts")
+    found = grams.select("gram", "deleted")
+    for e, length in enumerate(range(LONGEST, -1, -1)):
+        short = F.col("gram").bitwiseAND((1 << 9 * (length + 1)) - 1)
+        own = grams.groupBy(short.alias("short")).agg(F.sum("seen").alias("seen"), F.sum("kept").alias("kept"))
+        context = F.shiftright("short", 9).alias("context")
+        sums = own.groupBy(context).agg(F.sum("seen").alias("all_seen"), F.sum("kept").alias("all_kept"))
+        if length < 2:
+            sums = F.broadcast(sums)  # 257 contexts at most
+        shares = own.withColumn("context", context).join(sums, "context")
+        values = [
+            (F.col(n) / F.greatest(F.lit(1), F.col(f"all_{n}"))).alias(f"{n}_e{e}") for n in ("seen", "kept")
+        ]
+        if e == 0:
+            values += [bucket_of(F.col(f"all_{n}")).alias(f"{n}_bucket") for n in ("seen", "kept")]
+        shares = shares.select("short", *values)
+        if length == 0:
+            shares = F.broadcast(shares)  # a row for each symbol
+        found = found.withColumn("short", short).join(shares, "short").drop("short")
+    uniform = F.lit(1 / SYMBOLS)
+    return written(found.withColumns({f"{n}_e{LONGEST + 1}": uniform for n in ("seen", "kept")}), "gram-estimates")
+
+
+def score_words(counts: DataFrame) -> DataFrame:
+    """``(word, id, seen, kept, chance, kept_chance)``: every word's probability without its context.
+
+    ``counts`` has ``(word, seen, deleted)``; ``kept`` and ``kept_chance`` leave out
+    the deleted part.  Ids are whole numbers from 0, with few gaps.
+    """
+    blocks = written(word_blocks(counts), "word-blocks")
+    grams = gram_estimates(blocks)
+    orders = LONGEST + 2
+    events = grams.where("deleted > 0").select(
+        F.col("kept_bucket").alias("bucket"),
+        F.col("deleted").alias("times"),
+        *[F.col(f"kept_e{k}").alias(f"e{k}") for k in range(orders)],
+    )
+    weights = F.array(*[F.array(*map(F.lit, row)) for row in settled_weights(events, orders).tolist()])
 
-    def expect(batches):
+    def mixed_estimate(n: str) -> Column:
+        parts = [F.col(f"{n}_e{k}") * weights[F.col(f"{n}_bucket")][k] for k in range(orders)]
+        return F.log(sum(parts[1:], parts[0])).alias(n)
+
+    values = grams.select("gram", mixed_estimate("seen"), mixed_estimate("kept"))
+    asked = blocks.select("block", F.explode("grams").alias("gram"))
+    answers = (
+        asked.join(values, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", "seen", "kept")).alias("answers"))
+    )
+
+    def run(batches):
         for batch in batches:
-            seen, deleted = (np.asarray(batch.column(i), np.int64) for i in (1, 2))
-            uses = _expected(estimate.value, batch.column(0), seen - deleted, deleted)
-            values = pa.array(uses.ravel())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), values], names=["at", "uses"])
+            for i in range(len(batch)):
+                words, seen, kept, found = (batch.column(k)[i].values for k in range(4))
+                gram, word = spelled_grams(words)
+                known = np.asarray(found.field("gram"))
+                order = np.argsort(known)
+                at = order[np.searchsorted(known, gram, sorter=order)]
+                spelled = [
+                    pa.array(np.exp(np.bincount(word, np.asarray(found.field(n))[at], len(words)))) for n in ("seen", "kept")
+                ]
+                yield pa.RecordBatch.from_arrays([words, seen, kept, *spelled], names=names)
 
-    found = (
-        counts.where("deleted > 0").mapInArrow(expect, "at long, uses double").groupBy("at").agg(F.sum("uses")).collect()
+    schema = "word string, seen long, kept long, spelled double, kept_spelled double"
+    names = [f.split()[0] for f in schema.split(", ")]
+    spelled = blocks.select("block", "words", "seen", "kept").join(answers, "block").drop("block").mapInArrow(run, schema)
+    scored = written(spelled.withColumn("row", F.monotonically_increasing_id()), "spelled-words")
+    part, row = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
+    all_seen, all_kept, known, parts = scored.agg(
+        F.sum("seen"), F.sum("kept"), F.sum(F.when(F.col("seen") > 0, F.col("spelled"))), F.max(part) + 1
+    ).first()
+    own = {n: F.col(n) / F.lit(float(max(1, total or 0))) for n, total in (("seen", all_seen), ("kept", all_kept))}
+    events = scored.where("seen > kept").select(
+        F.lit(0).alias("bucket"), (F.col("seen") - F.col("kept")).alias("times"), own["kept"].alias("e0"), F.col("kept_spelled").alias("e1")
+    )
+    weight = float(settled_weights(events, 2, 1)[0, 0])
+    unknown = (1 - weight) * max(1 - (known or 0.0), 1e-9)
+    chance = F.when(F.col("seen") > 0, weight * own["seen"] + (1 - weight) * F.col("spelled")).otherwise(F.lit(unknown))
+    return scored.select(
+        "word",
+        (row * F.lit(parts or 1) + part).alias("id"),
+        "seen",
+        "kept",
+        F.greatest(chance, F.lit(1e-300)).alias("chance"),
+        F.greatest(weight * own["kept"] + (1 - weight) * F.col("kept_spelled"), F.lit(1e-300)).alias("kept_chance"),
     )
-    uses = np.full((BUCKETS + 1, len(SLOTS) + 1), 0.01)
-    for at, value in found:
-        uses.flat[at] += value
-    model = WordModel.of(cell, seen, all_seen)
-    model.weights = uses[:-1] / uses[:-1].sum(axis=1, keepdims=True)
-    model.word_weight = float(uses[-1, 0] / uses[-1, :2].sum())
-    return model
 
 
-def score_words(counts: DataFrame, model: WordModel) -> DataFrame:
-    """``(word, seen, score)``: the log10 probability of every word."""
-    shared = counts.sparkSession.sparkContext.broadcast(model)
+def packed(*columns: np.ndarray) -> bytes:
+    """Whole-number columns of one length, compressed byte plane by byte plane."""
+    table = np.array(columns, np.int64)
+    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    return zstandard.compress(planes.tobytes(), 1)
 
-    def run(batches):
-        m = shared.value
+
+def unpacked(payload: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
+
+
+class CodedChunk:
+    """A chunk's tokens with what is known of its words.
+
+    ``word`` and ``context`` are the places of each token and of the one before it,
+    ``row`` is the token's document.
+    """
+
+    FIELDS = ["held_out", "away", "texts", "answers"]
+
+    def __init__(self, batch: pa.RecordBatch, i: int):
+        held, away, texts, found = (batch.column(batch.schema.get_field_index(n))[i] for n in self.FIELDS)
+        self.held_out, found = held.values, found.values
+        self.learned = ~np.asarray(held.values, bool)
+        self.away = self.learned & np.asarray(away.values, bool)
+        payload = np.frombuffer(zstandard.decompress(texts.as_py()), np.int32)
+        n = len(self.away)
+        sizes, codes = payload[:n], payload[n:]
+        self.sizes = sizes.astype(np.int64) + 1
+        order = np.argsort(np.asarray(found.field("at")))
+        self.id, self.seen, self.kept, self.chance, self.kept_chance = (
+            np.asarray(found.field(name))[order] for name in ("id", "seen", "kept", "chance", "kept_chance")
+        )
+        self.word = np.insert(codes, np.cumsum(sizes), len(order) - 1)  # the end is the chunk's last word
+        self.context = np.roll(self.word, 1)
+        self.row = np.repeat(np.arange(n), self.sizes)
+
+    def pairs(self, ids: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct pairs' keys in order, each token's place among them, and where each bucket starts.
+
+        A key holds the bucket, the context and the word, and no two pairs share one.
+        """
+        first, second = self.id[self.context], self.id[self.word]
+        per_context = ids // buckets + 1
+        keys = ((first + second) % buckets * ids + first) * per_context + second // buckets
+        keys, place = np.unique(keys, return_inverse=True)
+        return keys, place, np.searchsorted(keys, np.arange(buckets + 1) * (ids * per_context))
+
+
+def pair_counts(texts: DataFrame, ids: int, buckets: int) -> DataFrame:
+    """``(chunk, counts)``: how often all training texts, and those kept, have each of a chunk's pairs."""
+    names = ["bucket", "chunk", "pairs"]
+
+    def ask(batches):
         for batch in batches:
-            seen = np.asarray(batch.column(1), np.float64)
-            spelled = np.exp(m.spelled(Spelling.of(batch.column(0)), len(seen), m.weights))
-            scores = np.log10(np.maximum(m.word_weight * seen / m.total + (1 - m.word_weight) * spelled, 1e-300))
-            columns = [*batch.columns, pa.array(spelled), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "seen", "spelled", "score"])
+            for i in range(len(batch)):
+                chunk = CodedChunk(batch, i)
+                keys, place, starts = chunk.pairs(ids, buckets)
+                seen, away = (np.bincount(place, n[chunk.row], len(keys)) for n in (chunk.learned, chunk.away))
+                used = np.flatnonzero(np.diff(starts))
+                blocks = [
+                    packed(np.diff(keys[a:b], prepend=0), seen[a:b], seen[a:b] - away[a:b])
+                    for a, b in zip(starts[used], starts[used + 1])
+                ]
+                number = batch.column(0)[i].as_py()
+                columns = [pa.array(used), pa.array([number] * len(used), pa.int64()), pa.array(blocks, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    def add(table: pa.Table) -> pa.Table:
+        blocks = [unpacked(b.as_py(), 3) for b in table.column("pairs")]
+        ends = np.cumsum([b.shape[1] for b in blocks])[:-1]
+        keys, place = np.unique(np.concatenate([np.cumsum(b[0]) for b in blocks]), return_inverse=True)
+        sums = [np.bincount(place, np.concatenate([b[k] for b in blocks]), len(keys))[place] for k in (1, 2)]
+        counts = [packed(*both) for both in zip(*(np.split(n, ends) for n in sums))]
+        return pa.table([table.column("bucket"), table.column("chunk"), pa.array(counts, pa.binary())], names=names)
 
-    schema = "word string, seen long, spelled double, score double"
-    scored = written(counts.select("word", "seen").mapInArrow(run, schema), "word-scores")
-    known = scored.where("seen > 0").agg(F.sum("spelled")).first()[0] or 0.0
-    unknown = (1 - model.word_weight) * max(1 - known, 1e-9)
-    score = F.when(F.col("seen") > 0, F.col("score")).otherwise(F.lit(float(np.log10(unknown))))
-    return scored.select("word", "seen", score.alias("score"))
+    schema = "bucket long, chunk long, pairs binary"
+    asked = texts.select("chunk", *CodedChunk.FIELDS).mapInArrow(ask, schema)
+    summed = asked.groupBy("bucket").applyInArrow(add, schema)
+    return summed.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("bucket", "pairs"))).alias("counts"))
 
 
 def score_texts(df: DataFrame, held_out: Column) -> DataFrame:
@@ -272,51 +378,76 @@ def score_texts(df: DataFrame, held_out: Column) -> DataFrame:
         words.groupBy(F.col("words").alias("word")).agg(F.sum("seen").alias("seen"), F.sum("deleted").alias("deleted")),
         "word-counts",
     )
-    totals = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    train_tokens, vocabulary = totals
-    values = score_words(counts, learn(counts))
+    values = written(score_words(counts), "word-scores")
+    train_tokens, vocabulary, ids = values.agg(
+        F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0), F.coalesce(F.max("id") + 1, F.lit(1))
+    ).first()
     asked = coded.select("chunk", F.posexplode("words").alias("at", "word"))
     answers = (
         asked.join(values, "word")
         .groupBy("chunk")
-        .agg(F.collect_list(F.struct("at", "seen", "score")).alias("answers"))  # the words of one chunk
-    )
+        .agg(F.collect_list(F.struct("at", "id", "seen", "kept", "chance", "kept_chance")).alias("answers"))
+    )  # the words of one chunk
+    texts = written(coded.drop("words", "seen", "deleted").join(answers, "chunk"), "valued-texts")
+    # A bucket has about as many pairs as two chunks.
+    buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), texts.count() // 2)
+    if ids * (ids + buckets) >= 2**63:
+        raise ValueError(f"{ids} distinct words are too many for the keys of word pairs")
+    counted = written(texts.join(pair_counts(texts, ids, buckets), "chunk"), "counted-texts")
     unit = float(np.log10(train_tokens + 0.5 * (vocabulary + 1)))
 
-    def run(batches):
+    def bucket(times: np.ndarray) -> np.ndarray:
+        return np.minimum(BUCKETS - 1, np.log2(1 + times) // 2).astype(np.int64)
+
+    def chunks(batches):
+        """Each chunk with the counts of its tokens' pairs."""
         for batch in batches:
             for i in range(len(batch)):
-                ids, held = batch.column(0)[i].values, batch.column(1)[i].values
-                payload = np.frombuffer(zstandard.decompress(batch.column(2)[i].as_py()), np.int32)
-                sizes, codes = payload[: len(ids)], payload[len(ids) :]
-                found = batch.column(3)[i].values
-                at = np.asarray(found.field("at"))
-                seen, score = np.zeros(len(at)), np.zeros(len(at))
-                seen[at], score[at] = np.asarray(found.field("seen")), np.asarray(found.field("score"))
-                row = np.repeat(np.arange(len(ids)), sizes)
-
-                def total(of_word: np.ndarray) -> np.ndarray:
-                    """Sums over a document's words and its end, which is the chunk's last word."""
-                    return np.bincount(row, of_word[codes], len(ids)) + of_word[-1]
+                chunk = CodedChunk(batch, i)
+                blocks = batch.column(batch.schema.get_field_index("counts"))[i].values.field("pairs")
+                place = chunk.pairs(ids, buckets)[1]
+                yield batch.column(0)[i].values, chunk, np.hstack([unpacked(b.as_py(), 2) for b in blocks])[:, place]
 
-                columns = [
-                    ids,
-                    held,
-                    pa.array(sizes.astype(np.int64) + 1),
-                    pa.array(total((seen > 0).astype(float)).astype(np.int64)),
-                    pa.array(np.full(len(ids), train_tokens, np.int64)),
-                    pa.array(total(np.log10(seen + 0.5) - unit)),
-                    pa.array(total(score)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+    def expect(batches):
+        """Tokens of the deleted part; those whose pair is new are one row for each bucket."""
+        for _, chunk, (_, pair) in chunks(batches):
+            times = chunk.kept[chunk.context]
+            own = chunk.away[chunk.row] & (times > 0)
+            old, new = own & (pair > 0), np.bincount(bucket(times[own & (pair == 0)]), minlength=BUCKETS)
+            columns = [
+                np.concatenate((bucket(times[old]), np.arange(BUCKETS))),
+                np.concatenate((np.ones(old.sum(), np.int64), new)),
+                np.concatenate((pair[old] / times[old], np.zeros(BUCKETS))),
+                np.concatenate((chunk.kept_chance[chunk.word[old]], np.ones(BUCKETS))),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "times", "e0", "e1"])
+
+    fields = [*CodedChunk.FIELDS, "counts"]
+    events = counted.select("ids", *fields).mapInArrow(expect, "bucket long, times long, e0 double, e1 double")
+    weights = settled_weights(written(events, "deleted-pairs"), 2)[:, 0]
+
+    def run(batches):
+        for own_ids, chunk, (pair, _) in chunks(batches):
+            times, seen = chunk.seen[chunk.context], chunk.seen[chunk.word]
+            weight = np.where(times > 0, weights[bucket(times)], 0)
+            chance = weight * pair / np.maximum(1, times) + (1 - weight) * chunk.chance[chunk.word]
+
+            def total(of_token: np.ndarray) -> np.ndarray:
+                return np.bincount(chunk.row, of_token, len(own_ids))
+
+            columns = [
+                own_ids,
+                chunk.held_out,
+                pa.array(chunk.sizes),
+                pa.array(total(seen > 0).astype(np.int64)),
+                pa.array(np.full(len(own_ids), train_tokens, np.int64)),
+                pa.array(total(np.log10(seen + 0.5) - unit)),
+                pa.array(total(np.log10(chance))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     names = [f.split()[0] for f in schema.split(", ")]
-    return (
-        coded.select("chunk", "ids", "held_out", "texts")
-        .join(answers, "chunk")
-        .select("ids", "held_out", "texts", "answers")
-        .mapInArrow(run, schema)
-    )
+    return counted.select("ids", *fields).mapInArrow(run, schema)

@@ -92,6 +92,23 @@ def test_language_model_scores(spark, tables):
     assert sum(r.score for r in away) > sum(r.base_score for r in away)
 
 
+def test_language_model_reads_words_in_context(spark):
+    """Made up for the test: words that follow each other in a fixed order, and two texts of them held out."""
+    ring = [f"w{i}" for i in range(50)]
+    draw = random.Random(3)
+    rows = []
+    for i in range(200):
+        start = draw.randrange(50)
+        rows.append((i, " ".join(ring[(start + k) % 50] for k in range(40))))
+    shuffled = rows[0][1].split()
+    draw.shuffle(shuffled)
+    rows += [(1000, rows[0][1]), (1001, " ".join(shuffled))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in language_model.score_texts(df, F.col("doc_id") >= 1000).collect()}
+    assert math.isclose(got[1000].base_score, got[1001].base_score)
+    assert got[1000].score > got[1001].score + 20
+
+
 def test_empty_tables(spark, tables):
     documents, labels = tables
     empty = documents.limit(0)
