@@ -109,6 +109,24 @@ def test_language_model_reads_words_in_context(spark):
     assert got[1000].score > got[1001].score + 20
 
 
+def test_character_contexts_share_no_counts(spark):
+    """Each three-byte context has its own estimate, however many there are."""
+    draw = random.Random(9)
+    words = sorted({"".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=5)) for _ in range(20_000)})
+    df = spark.createDataFrame([(w, 1, 0) for w in words], "word string, seen long, deleted long")
+    grams = language_model.gram_estimates(language_model.word_blocks(df))
+    after, context = Counter(), Counter()
+    for word in words:
+        marked = [256] * 3 + list(word.encode()) + [256]
+        for k in range(3, len(marked)):
+            after[tuple(marked[k - 3 : k + 1])] += 1
+            context[tuple(marked[k - 3 : k])] += 1
+    assert len(context) > 16_384
+    got = {tuple(r.gram >> s & 511 for s in (27, 18, 9, 0)): r.seen_e0 for r in grams.collect()}
+    assert got.keys() == after.keys()
+    assert all(math.isclose(got[g], n / context[g[:3]]) for g, n in after.items())
+
+
 def test_empty_tables(spark, tables):
     documents, labels = tables
     empty = documents.limit(0)
