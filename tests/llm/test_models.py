@@ -127,6 +127,14 @@ def test_character_contexts_share_no_counts(spark):
     assert all(math.isclose(got[g], n / context[g[:3]]) for g, n in after.items())
 
 
+def test_weights_do_not_depend_on_partitions(spark):
+    draw = random.Random(1)
+    rows = [(i % 2, draw.randint(1, 9), draw.random() * (1 + i // 500), draw.random()) for i in range(1000)]
+    events = spark.createDataFrame(rows, "bucket int, times long, e0 double, e1 double")
+    one, many = (language_model.settled_weights(events.repartitionByRange(n, "e0"), 2, 2) for n in (1, 7))
+    assert abs(one - many).max() < 1e-9
+
+
 def test_empty_tables(spark, tables):
     documents, labels = tables
     empty = documents.limit(0)
