@@ -155,6 +155,14 @@ def co_occurring_pairs(sequences: DataFrame, key: str, items: str = "items") ->
     )
 
 
+def pair_counts(sequences: DataFrame, key: str, items: str = "items") -> DataFrame:
+    """``(a, b, w)``: how many pairs of positions hold two different items ``a < b``."""
+    links = forward_links(sequences, key, items).where(F.col("src") != F.col("dst"))
+    return links.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.count(F.lit(1)).alias("w")
+    )
+
+
 def sequences_from_rows(
     rows: DataFrame,
     key: str,

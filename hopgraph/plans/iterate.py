@@ -5,17 +5,28 @@ and lineage every round.  ``RoundStore`` writes each completed round to a
 folder under the shared checkpoint root and reads it back, which cuts the
 lineage; a marker file commits the round.  A job restarted with the same
 folder resumes after the last committed round, and a lost executor only
-costs the round in flight.
+costs the round in flight.  Every attempt writes to a folder of its own and
+the first to commit wins, so two runs over one folder share their rounds.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from hopgraph.session import checkpoint_root, input_version, list_dir, path_exists, scratch_folder, write_marker
+from hopgraph.session import (
+    checkpoint_root,
+    claim_marker,
+    input_version,
+    list_dir,
+    path_exists,
+    read_marker,
+    scratch_folder,
+    write_marker,
+)
 
 _DONE = "_done_round_"
 _FINISHED = "_finished"
@@ -27,7 +38,7 @@ def resumable_folder(
     """The folder of the latest unfinished run over the same files and parameters, or a new one.
 
     Other inputs or parameters never meet this state, and a finished run is
-    never continued.  Two runs of one job at a time need different ``state_dir``.
+    never continued.  A run that finds another one still in progress joins it.
     """
     known = json.dumps([input_version(spark, tables_dir, tables), sorted(parameters.items())])
     key = hashlib.sha256(known.encode()).hexdigest()[:16]
@@ -59,14 +70,18 @@ class RoundStore:
         done = [int(n[len(_DONE):]) for n in list_dir(self.spark, self.folder) if n.startswith(_DONE)]
         return max(done) if done else None
 
+    def _commit(self, marker: str, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df``, commit it unless another run has, and read back what was committed."""
+        folder = f"{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(self._path(folder))
+        return self.spark.read.parquet(self._path(claim_marker(self.spark, self._path(marker), folder)))
+
     def load(self, k: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(f"round={k}"))
+        return self.spark.read.parquet(self._path(read_marker(self.spark, self._path(f"{_DONE}{k}"))))
 
     def save(self, k: int, df: DataFrame) -> DataFrame:
         """Write round ``k``, commit it, and return it read back (lineage cut)."""
-        df.write.mode("overwrite").parquet(self._path(f"round={k}"))
-        write_marker(self.spark, self._path(f"{_DONE}{k}"), str(k))
-        return self.load(k)
+        return self._commit(f"{_DONE}{k}", f"round={k}", df)
 
     def save_observed(self, k: int, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``save``, and the measures taken while the rows were written."""
@@ -76,8 +91,7 @@ class RoundStore:
 
     def table(self, name: str, build) -> DataFrame:
         """A loop-invariant table, written once and reused by later rounds and restarts."""
-        marker = self._path(f"_done_{name}")
-        if f"_done_{name}" not in list_dir(self.spark, self.folder):
-            build().write.mode("overwrite").parquet(self._path(name))
-            write_marker(self.spark, marker, name)
-        return self.spark.read.parquet(self._path(name))
+        marker = f"_done_{name}"
+        if marker in list_dir(self.spark, self.folder):
+            return self.spark.read.parquet(self._path(read_marker(self.spark, self._path(marker))))
+        return self._commit(marker, name, build())

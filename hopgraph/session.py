@@ -4,8 +4,10 @@ folder where jobs cut lineage and keep restartable state."""
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -81,6 +83,41 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def claim_marker(spark: SparkSession, path: str, text: str) -> str:
+    """Create a marker that names the winner of a race, and return its text.
+
+    The first caller's ``text`` stays; later callers get that text back.  A marker
+    whose writer stopped before it wrote the text is taken over after a few seconds.
+    """
+    fs, jpath = _hadoop_path(spark, path)
+    for attempt in range(30):
+        try:
+            out = fs.create(jpath, False)
+        except Py4JJavaError:
+            if not fs.exists(jpath):
+                raise
+            found = read_marker(spark, path)
+            if found:
+                return found
+            time.sleep(0.1)
+        else:
+            out.write(bytearray(text.encode("utf-8")))
+            out.close()
+            return text
+    write_marker(spark, path, text)
+    return text
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a marker file."""
+    fs, jpath = _hadoop_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def input_version(spark: SparkSession, folder: str, names: list[str]) -> list[tuple[str, int, int]]:
     """Path, size and time of each file of these tables, to tell whether saved state still fits them."""
     found = []

@@ -15,6 +15,8 @@ from hopgraph.queries import (
     histories_sql,
     order_jobs,
     order_jobs_sql,
+    placement_jobs,
+    placement_jobs_sql,
     structure,
     structure_sql,
     walk_jobs,
@@ -89,6 +91,9 @@ CASES = [
     (order_jobs.sparse_order_components, order_jobs_sql.SPARSE_ORDER_COMPONENTS_SQL),
     (order_jobs.click_step_report, order_jobs_sql.CLICK_STEP_REPORT_SQL),
     (order_jobs.score_pairs_round_trip, order_jobs_sql.SCORE_PAIRS_ROUND_TRIP_SQL),
+    (placement_jobs.placement_versions, placement_jobs_sql.PLACEMENT_VERSIONS_SQL),
+    (placement_jobs.publish_placements_job, placement_jobs_sql.PUBLISHED_PLACEMENTS_SQL),
+    (placement_jobs.shared_career_paths, placement_jobs_sql.SHARED_CAREER_PATHS_SQL),
 ]
 
 # PageRank stops at a tolerance of 1e-4, so the two engines' summation orders
@@ -111,7 +116,8 @@ ODD_NAMES = {
     "quarantine_placements", "merge_placement_changes", "placements_as_of",
     "unmatched_employer_names", "case_variant_groups", "flow_rank", "flow_rank_by_era",
     "alias_resolved_flow_rank", "industry_transitions", "connected_components",
-    "triangle_counts", "transition_table", "parse_history_lines", "quarantine_history_lines",
+    "triangle_counts", "transition_table", "parse_history_lines", "quarantine_history_lines", "placement_versions",
+    "publish_placements_job", "shared_career_paths",
 }
 ODD_CASES = [c for c in CASES if c[0].__name__ in ODD_NAMES]
 

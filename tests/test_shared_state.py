@@ -50,7 +50,7 @@ def test_positions_are_exact_without_shuffle_reuse(spark):
 def test_state_is_used_for_its_own_inputs_and_parameters_only(spark, sf0001, tmp_path):
     tables = tmp_path / "tables"
     tables.mkdir()
-    shutil.copy(f"{sf0001}/placements.parquet", tables)
+    shutil.copyfile(f"{sf0001}/placements.parquet", tables / "placements.parquet")
     state = str(tmp_path / "state")
 
     def folder(**parameters) -> str:
@@ -88,6 +88,24 @@ def test_a_stopped_job_goes_on_where_it_was(spark, sf0001, tmp_path, monkeypatch
     assert all(abs(resumed[k] - whole[k]) < 1e-9 for k in whole)
 
 
+def test_two_runs_at_once_share_their_rounds(spark, sf0001, tmp_path, monkeypatch):
+    whole = {r["item"]: r["score"] for r in structure.weighted_pagerank(spark, sf0001).collect()}
+    save, others = RoundStore.save, []
+
+    def interleaved(self, k, df):
+        if k == 3 and not others:
+            others.append(None)
+            others[0] = structure.weighted_pagerank(spark, sf0001, str(tmp_path)).collect()
+        return save(self, k, df)
+
+    monkeypatch.setattr(RoundStore, "save", interleaved)
+    outer = structure.weighted_pagerank(spark, sf0001, str(tmp_path)).collect()
+    for run in (outer, others[0]):
+        found = {r["item"]: r["score"] for r in run}
+        assert found.keys() == whole.keys() and all(abs(found[k] - whole[k]) < 1e-9 for k in whole)
+    assert len(list(tmp_path.glob("weighted-pagerank-*/run=*"))) == 1
+
+
 def test_fewer_rounds_than_saved(spark, tmp_path):
     vertices = spark.createDataFrame([("a",), ("b",)], "item string")
     edges = spark.createDataFrame([("a", "b", 1)], "src string, dst string, weight long")
