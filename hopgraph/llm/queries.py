@@ -16,6 +16,8 @@ from hopgraph.llm import (
     rules,
     sharding,
     simhash,
+    vector_codes,
+    word_index,
 )
 from hopgraph.llm.storage import held_out
 from hopgraph.sources.tables import read_table
@@ -70,3 +72,13 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How near each document's fingerprint is to that of its half-edited text and to the next document's."""
     return simhash.edit_likeness(read_table(spark, tables_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of 16 parts for every complete embedding, and the error they leave."""
+    return vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in passages of ten words from benchmark texts."""
+    return word_index.contamination(*(read_table(spark, tables_dir, name) for name in ("documents", "benchmark")))
