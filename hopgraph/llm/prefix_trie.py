@@ -220,7 +220,7 @@ def subtree_totals(nodes: DataFrame, sums: list[str]) -> DataFrame:
         leaves = live.where("kids = 0").select("conv_id", "depth", *sums)
         live, compressed, left = _contract(live, sums, span)
         rounds.append((leaves, compressed))
-        span *= BLOCK
+        span = min(span * BLOCK, 2**60)
     known = [rounds[-1][0]]
     for leaves, compressed in reversed(rounds[:-1]):
         tops = reduce(DataFrame.unionByName, known).withColumnRenamed("depth", "top")

@@ -33,7 +33,7 @@ from hopgraph.llm.storage import written
 from hopgraph.llm.words import coded_words, slices, whole
 
 #: Bytes of text in one segment; a longer document has a segment to itself.
-BYTES_PER_SEGMENT = 4_000_000
+BYTES_PER_SEGMENT = 1_000_000
 #: Words of a benchmark text that count as copied when they follow each other in a document.
 PHRASE_WORDS = 10
 #: Phrases sent to the executors at once, and possible starts that a task tests at once.
