@@ -239,6 +239,29 @@ def score(described: DataFrame, model: AdditiveModel | None) -> DataFrame:
     return described.select(*kept, "_features").mapInArrow(run, f"{fields}, score double")
 
 
+def learn_from_texts(df: DataFrame, labels: DataFrame) -> AdditiveModel | None:
+    """``learn_quality`` for rows of ``(doc_id, text)``; only texts that teach are described."""
+    known = df.select("doc_id").join(labels.where(F.col("quality").isNotNull()).select("doc_id"), "doc_id").distinct()
+    teaching = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELS)
+    chosen = df.select("doc_id", "text").join(F.broadcast(teaching), "doc_id")
+    return learn_quality(with_features(chosen), labels)
+
+
+def score_texts(df: DataFrame, model: AdditiveModel | None) -> DataFrame:
+    """``df`` with the ``score`` of its texts, in one pass; 0.5 without a model."""
+    kept = [c for c in df.columns if c != "score"]
+    place = kept.index("text")
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            scores = shared.value.scores(features(batch.column(place))) if shared.value else np.full(len(batch), 0.5)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*kept, "score"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*kept).schema)
+    return df.select(*kept).mapInArrow(run, f"{fields}, score double")
+
+
 def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row; ``held_out`` rows teach nothing.
 
