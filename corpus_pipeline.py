@@ -52,10 +52,8 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: st
     Null and empty texts are scored like any other, and repeated rows alike.
     Without labels every document stays.
     """
-    described = quality.with_features(_carried(docs).withColumn("whole_text", F.col("text")))
-    table = written(described, "described-documents")
-    scored = quality.score(table, quality.learn_quality(table, read_table(spark, tables_dir, "labels")))
-    return _unpacked(scored.where("score >= 0.5").withColumnRenamed("whole_text", "text"), docs.columns)
+    model = quality.learn_from_texts(docs, read_table(spark, tables_dir, "labels"))
+    return _unpacked(quality.score_texts(_carried(docs), model).where("score >= 0.5"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
