@@ -9,7 +9,9 @@ from hopgraph.operators import graph_tables as gt
 from hopgraph.operators.ordering import score_order, top_k, with_position
 from hopgraph.operators.sequences import forward_links, last_n_visits, sequences_from_visits, visits
 from hopgraph.plans import flow
+from hopgraph.plans.confidence import ranking_confidence
 from hopgraph.plans.graph import build_graph, lookup_vertices, take_vertices as take_any
+from hopgraph.plans.iterate import RoundStore
 from hopgraph.queries.common import placement_graph, placements
 from hopgraph.session import scratch_folder
 from hopgraph.sources import placements as pl
@@ -179,3 +181,8 @@ def industry_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = tagged.groupBy("src_industry", "dst_industry").agg(F.sum("n").alias("n"))
     total = F.sum("n").over(Window.partitionBy("src_industry"))
     return counts.select("src_industry", "dst_industry", "n", (F.col("n") / total).alias("p"))
+
+
+def ranking_confidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A range for every flow score, and the chance of a top-ten place, from resampled students."""
+    return ranking_confidence(placement_graph(spark, tables_dir), RoundStore(spark, purpose="ranking-confidence"))

@@ -10,9 +10,14 @@ from hopgraph.functions.vertex_ids import id_collisions
 from hopgraph.plans import components as cc
 from hopgraph.plans import pagerank as pr
 from hopgraph.plans import triangles as tri
-from hopgraph.plans.graph import SequenceGraph, materialize
+from hopgraph.plans.graph import SequenceGraph, build_graph, materialize
 from hopgraph.plans.iterate import RoundStore, finish, resumable_folder
+from hopgraph.plans.rank_updates import update_ranks
 from hopgraph.queries.common import placement_graph
+from hopgraph.session import scratch_folder
+from hopgraph.sources.placements import merge_placement_changes, truncated_histories
+from hopgraph.sources.published import PublishedTables
+from hopgraph.sources.tables import read_table
 
 
 def _state(spark: SparkSession, g: SequenceGraph, state_dir: str | None, purpose: str):
@@ -56,6 +61,23 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, state_dir: str | No
     return ranks
 
 
+def pagerank_after_changes(spark: SparkSession, tables_dir: str, ranks_dir: str | None = None) -> DataFrame:
+    """PageRanks of the corrected placements, brought up to date from those before the corrections.
+
+    ``ranks_dir`` keeps every version of the ranks and is the start of the next
+    update.  Where it has none, the uncorrected placements are ranked first.
+    """
+    out = PublishedTables(spark, ranks_dir or scratch_folder(spark, "published-ranks"))
+    corrected = merge_placement_changes(read_table(spark, tables_dir, "placements"), read_table(spark, tables_dir, "placement_changes"))
+    graphs = [build_graph(truncated_histories(corrected), "student_id")]
+    if not out.version():
+        graphs.insert(0, placement_graph(spark, tables_dir))
+    for graph in graphs:
+        g = materialize(graph, RoundStore(spark, purpose="ranked-graph"))
+        ranks = update_ranks(spark, g.items, g.edges, out)
+    return ranks.select("item", "rank")
+
+
 def java_ids(g: SequenceGraph) -> DataFrame:
     """``(item, id)``: the Java string hash of every vertex."""
     return g.items.select("item", java_string_hash("item").alias("id"))

@@ -2,7 +2,9 @@
 
 * Pair lines ``(name,value)``: names are written verbatim -- unquoted and
   unescaped -- so a reader splits after the first ``(`` and before the
-  final ``)`` at the **last** comma; names may hold commas and brackets.
+  final ``)`` at the **last** comma; names may hold commas and brackets, and
+  carriage returns, since only a line feed ends a line.  A name with a line
+  feed has no place in this format and ends the job with an error.
   Values are written in Java's shortest round-trip decimal form, so
   reading them back gives the same double, bit for bit.
 * Groups: one JSON object per line, so member names need no escaping
@@ -20,9 +22,9 @@ PAIR_LINE = r"(?s)\A\((.*),([^,]*)\)\z"
 
 def pair_lines(df: DataFrame, name: str, value: str) -> DataFrame:
     """``(line)`` as ``'(' + name + ',' + value + ')'``."""
-    return df.select(
-        F.concat(F.lit("("), F.col(name), F.lit(","), F.col(value).cast("string"), F.lit(")")).alias("line")
-    )
+    line = F.concat(F.lit("("), F.col(name), F.lit(","), F.col(value).cast("string"), F.lit(")"))
+    refused = F.raise_error(F.concat(F.lit("a pair line can't hold a name with a line feed: "), F.col(name)))
+    return df.select(F.when(F.contains(F.col(name), F.lit("\n")), refused).otherwise(line).alias("line"))
 
 
 def write_pairs(
@@ -44,12 +46,12 @@ def write_pairs(
         out = out.orderBy(*order_by)
         if single_file:
             out = out.coalesce(1)
-    pair_lines(out, name, value).write.mode("overwrite").text(path)
+    pair_lines(out, name, value).write.mode("overwrite").text(path, lineSep="\n")
 
 
 def read_pairs(spark: SparkSession, path: str, name: str = "item", value: str = "score", value_type: str = "double") -> DataFrame:
     """Read pair lines back into ``(name, value)``."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     return lines.select(
         F.regexp_extract("value", PAIR_LINE, 1).alias(name),
         F.regexp_extract("value", PAIR_LINE, 2).cast(value_type).alias(value),

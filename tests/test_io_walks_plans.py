@@ -156,3 +156,13 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf0001, job):
 def test_truncation_is_a_map_side_top_k(spark, sf0001):
     plan = _plan(histories.truncated_histories(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_pair_lines_keep_carriage_returns_and_refuse_line_feeds(spark, tmp_path):
+    """Made-up names with every character that could end or split a line."""
+    names = ["a\rb", "\r", "x,1)\r(", "(y", " ", "Ünï, Inc. ", ""]
+    df = spark.createDataFrame([(n, i / 3) for i, n in enumerate(names)], "item string, score double")
+    write_pairs(df, str(tmp_path / "pairs"), "item", "score")
+    assert sorted(map(tuple, read_pairs(spark, str(tmp_path / "pairs")).collect())) == sorted((n, i / 3) for i, n in enumerate(names))
+    with pytest.raises(Exception, match="line feed"):
+        write_pairs(df.selectExpr("'a\\nb' as item", "score"), str(tmp_path / "refused"), "item", "score")
