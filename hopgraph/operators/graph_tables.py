@@ -7,7 +7,7 @@ rows) is pre-aggregated on every map task instead of piling up in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.sequences import KEEP_LAST
@@ -67,11 +67,9 @@ def adjacency(links: DataFrame) -> DataFrame:
 def transition_table(moves: DataFrame) -> DataFrame:
     """``(src, dst, n, total, p)``: the first-order chain of observed moves.
 
-    The per-source total is a window over distinct targets of one source,
-    so a hub's window holds at most one row per target.
+    Totals are summed before they are shuffled, and the join back can be
+    split, so a hub's distinct targets needn't meet in one task.
     """
     counts = moves.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("src"))
-    return counts.select(
-        "src", "dst", "n", total.alias("total"), (F.col("n") / total).alias("p")
-    )
+    totals = counts.groupBy("src").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "src").select("src", "dst", "n", "total", (F.col("n") / F.col("total")).alias("p"))

@@ -3,8 +3,7 @@
 ``score(v) = sum_u c(u) * w(u, v) / W(u)``: every source spreads its visit
 count over its out-edges in proportion to the summed gap weights.  It is
 one hop with no damping, so it is one plan with no loop: collapse links to
-edges, attach each source's total out-weight with a window over that
-source's distinct targets, join the source's visits, and sum by target.
+edges, sum each source's out-weight and join it back, join the source's visits, and sum by target.
 Vertices nothing flows into keep a score of 0.
 
 Also here: the damped one-hop variant, popularity-normalised scores and
@@ -15,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.plans.graph import SequenceGraph
@@ -115,12 +114,9 @@ def segmented_flow_rank(visits: DataFrame, links: DataFrame, segment: str) -> Da
     """
     vertices = visits.groupBy(segment, "item").agg(F.count(F.lit(1)).cast("double").alias("mass"))
     edges = links.groupBy(segment, "src", "dst").agg(F.sum("weight").alias("weight"))
-    shares = edges.select(
-        segment,
-        "src",
-        "dst",
-        (F.col("weight") / F.sum("weight").over(Window.partitionBy(segment, "src"))).alias("share"),
-    )
+    totals = edges.groupBy(F.col(segment).alias("_segment"), F.col("src").alias("_src")).agg(F.sum("weight").alias("_total"))
+    with_total = edges.join(totals, F.col(segment).eqNullSafe(F.col("_segment")) & (F.col("src") == F.col("_src")))
+    shares = with_total.select(segment, "src", "dst", (F.col("weight") / F.col("_total")).alias("share"))
     s, m = shares.alias("s"), vertices.alias("m")
     contrib = s.join(
         m, F.col(f"s.{segment}").eqNullSafe(F.col(f"m.{segment}")) & (F.col("s.src") == F.col("m.item"))

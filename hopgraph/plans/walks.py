@@ -32,6 +32,7 @@ WALKS = 10_000
 SEED = 42
 TOP_K = 10
 START_BUCKETS = 64
+TARGET_BUCKETS = 64
 
 
 def start_distribution(starts: DataFrame) -> DataFrame:
@@ -161,20 +162,27 @@ def start_ranges(starts: DataFrame, buckets: int = START_BUCKETS) -> DataFrame:
     )
 
 
-def successor_ranges(transitions: DataFrame) -> DataFrame:
+def successor_ranges(transitions: DataFrame, buckets: int = TARGET_BUCKETS) -> DataFrame:
     """``(src, dst, lo, hi, _total, _count)``: each move's slice of ``[0, total(src))``.
 
-    The window runs over the distinct targets of one source only.
+    A two-level prefix sum like that of ``start_ranges``: a source's targets are
+    hashed into ``buckets``, so a hub's targets are spread over many tasks.
     """
-    w = Window.partitionBy("src").orderBy("dst").rowsBetween(Window.unboundedPreceding, -1)
-    lo = F.coalesce(F.sum("n").over(w), F.lit(0))
-    return transitions.select(
+    bucket = F.pmod(F.xxhash64("dst"), F.lit(buckets)).alias("_bucket")
+    moves = transitions.select("src", "dst", "n", F.col("total").alias("_total"), bucket)
+    inner = Window.partitionBy("src", "_bucket").orderBy("dst").rowsBetween(Window.unboundedPreceding, -1)
+    local = moves.withColumn("_local", F.coalesce(F.sum("n").over(inner), F.lit(0)))
+    per_bucket = moves.groupBy("src", "_bucket").agg(F.sum("n").alias("_bn"), F.count(F.lit(1)).alias("_bc"))
+    before = Window.partitionBy("src").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
         "src",
-        "dst",
-        lo.alias("lo"),
-        (lo + F.col("n")).alias("hi"),
-        F.col("total").alias("_total"),
-        F.count(F.lit(1)).over(Window.partitionBy("src")).alias("_count"),
+        "_bucket",
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_bc").over(Window.partitionBy("src")).alias("_count"),
+    )
+    lo = F.col("_offset") + F.col("_local")
+    return local.join(offsets, ["src", "_bucket"]).select(
+        "src", "dst", lo.alias("lo"), (lo + F.col("n")).alias("hi"), "_total", "_count"
     )
 
 
