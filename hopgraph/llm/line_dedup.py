@@ -2,8 +2,8 @@
 
 Documents arrive in batches of ascending id.  The keys of all lines seen so far
 lie in sorted runs, arranged in levels: a batch is anti-joined with the runs,
-its own new keys become a run of level 0, and whenever a level has ``FAN_IN``
-runs they are merged into one run of the next level.  The first document that
+its own new keys become a run of level 0, and once a level has ``FAN_IN`` runs
+they are merged into one run of the next level before the next batch.  The first document that
 holds a key keeps its lines; every later document loses them.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import cut_points, written
+from hopgraph.session import scratch_folder
 
 #: Shorter keys are never dropped.
 LEAST_CHARS = 10
@@ -35,41 +36,52 @@ def line_key(line: bytes, least_chars: int) -> bytes | None:
 
 
 class LineRuns:
-    """Sorted runs of ``(key, owner)``: each key seen so far and the first document with it."""
+    """Sorted runs of ``(key, owner)``: each key seen so far and the first document with it.
+
+    A run is a table in buckets by key, so that a batch is joined with it, and two
+    runs are merged, bucket by bucket: no stored row is shuffled again.
+    """
 
     def __init__(self, spark: SparkSession, fan_in: int = FAN_IN):
         self.spark = spark
         self.fan_in = fan_in
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = [[]]
 
-    def known(self) -> DataFrame | None:
-        runs = [run for level in self.levels for run in level]
-        return reduce(DataFrame.unionByName, runs) if runs else None
-
     def add(self, batch: DataFrame) -> DataFrame:
         """Take in a batch's ``(doc_id, key)`` rows; returns those whose lines are repeats.
 
         The batch's documents must come after all earlier ones.
         """
+        self._compact()
         firsts = batch.groupBy("key").agg(F.min("doc_id").alias("owner"))
-        known = self.known()
-        if known is not None:
-            firsts = firsts.join(known.select("key"), "key", "left_anti")
-        run = self._sorted(firsts)
-        self._keep(run, 0)
+        for run in [run for level in self.levels for run in level]:
+            firsts = firsts.join(run.select("key"), "key", "left_anti")
+        run = self._stored(firsts.repartition(self.buckets, "key"))
+        self.levels[0].append(run)
         kept = run.select("key", F.col("owner").alias("doc_id"))
         return batch.join(kept, ["key", "doc_id"], "left_anti")
 
-    def _sorted(self, run: DataFrame) -> DataFrame:
-        return written(run.repartitionByRange("key").sortWithinPartitions("key"), "line-run")
-
-    def _keep(self, run: DataFrame, level: int) -> None:
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(run)
-        if len(self.levels[level]) == self.fan_in:
-            runs, self.levels[level] = self.levels[level], []
-            self._keep(self._sorted(reduce(DataFrame.unionByName, runs)), level + 1)
+    def _stored(self, run: DataFrame) -> DataFrame:
+        folder = scratch_folder(self.spark, "line-run")
+        name = "line_run_" + folder.rsplit("-", 1)[1]
+        run.write.bucketBy(self.buckets, "key").sortBy("key").option("path", folder).saveAsTable(name)
+        return self.spark.table(name)
+
+    def _compact(self) -> None:
+        """Merge the runs of every full level into one of the next."""
+        for level, runs in enumerate(self.levels):
+            if len(runs) >= self.fan_in:
+                if level + 1 == len(self.levels):
+                    self.levels.append([])
+                self.levels[level] = []
+                self.levels[level + 1].append(self._stored(reduce(self._merged, runs)))
+
+    @staticmethod
+    def _merged(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Both runs in one; they share no key."""
+        other = right.withColumnRenamed("owner", "other")
+        return left.join(other, "key", "full").select("key", F.coalesce("owner", "other").alias("owner"))
 
 
 def line_keys(df: DataFrame, least_chars: int) -> DataFrame:

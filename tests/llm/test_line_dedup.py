@@ -49,3 +49,19 @@ def test_digests_and_odd_rows(spark):
     digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
     assert got == {(None, 1, 1, digest("")), (4, 1, 0, digest("a repeated line")), (9, 2, 1, digest("b"))}
     assert line_dedup.kept_line_digests(df.limit(0)).count() == 0
+
+
+def test_stored_runs_are_joined_where_they_lie(spark):
+    """Joining a batch with the runs shuffles the batch's own rows only."""
+    runs = line_dedup.LineRuns(spark)
+    rows = [(i, f"{i % 700}".encode()) for i in range(1000)]
+    for k in range(3):
+        repeats = runs.add(spark.createDataFrame([(i + 1000 * k, key) for i, key in rows], "doc_id long, key binary"))
+        assert repeats.count() == (300 if k == 0 else 1000)
+    assert [len(level) for level in runs.levels] == [1, 1]
+    new = spark.createDataFrame(rows, "doc_id long, key binary").groupBy("key").count()
+    joined = new.hint("merge")
+    for run in (run for level in runs.levels for run in level):
+        joined = joined.join(run.select("key").hint("merge"), "key", "left_anti")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 1
