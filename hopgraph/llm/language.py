@@ -122,7 +122,9 @@ def learn_languages(labelled: DataFrame) -> KernelModel | None:
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
-    most = max(1, min(TEXTS_PER_LANGUAGE, TEXTS // max(1, counts.count())))
+    languages = counts.count()
+    most = max(1, min(TEXTS_PER_LANGUAGE, TEXTS // max(1, languages)))
+    counts = F.broadcast(counts) if languages <= TEXTS else counts
     # Far more rows than needed are not ranked: about twice as many of each language pass.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53))
     likely = known.join(counts, "lang").where(draw * F.col("_n") <= 2 * most + 50)

@@ -122,27 +122,31 @@ def promising(rows: DataFrame, percent: int) -> DataFrame:
     mentions = asked.unionByName(told).repartition("token").sortWithinPartitions("token")
 
     def credit(batches):
-        """Sets that ask for a token which another set mentions, a row each time."""
-        held = None
+        """Sets that ask for a token which another set mentions, and how often.
+
+        A token can go on in the next batches.  As long as only one set has
+        mentioned it, that set and how often it asked are all there is to keep.
+        """
+        last, only, waiting = None, None, 0
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if held is not None:
-                table = pa.concat_tables([held, table])
-            token = np.asarray(table["token"])
-            end = int(np.searchsorted(token, token[-1]))  # the last token may go on
-            held = table.slice(end)
-            yield from found(table.slice(0, end))
-        if held is not None:
-            yield from found(held)
-
-    def found(table):
-        if len(table) > 1:
-            token, digest = np.asarray(table["token"]), np.asarray(table["digest"])
+            if not len(batch):
+                continue
+            digest, token, asks = (np.asarray(column) for column in batch.columns)
             starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-            differ = np.minimum.reduceat(digest, starts) != np.maximum.reduceat(digest, starts)
-            hit = np.repeat(differ, np.diff(np.append(starts, len(token)))) & np.asarray(table["asks"])
+            lowest = np.minimum.reduceat(digest, starts)
+            several = lowest != np.maximum.reduceat(digest, starts)
+            late = 0
+            if token[0] == last:
+                several[0] |= only != lowest[0]  # "only" is None once there were several
+                late = waiting if several[0] else 0
+            hit = np.repeat(several, np.diff(np.append(starts, len(token)))) & asks
             sets, times = np.unique(digest[hit], return_counts=True)
+            if late:
+                sets, times = np.append(sets, only), np.append(times, late)
             yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(times)], names=["digest", "credit"])
+            before = waiting if token[-1] == last and not several[-1] else 0
+            last, only = token[-1], None if several[-1] else digest[-1]
+            waiting = 0 if several[-1] else before + int(asks[starts[-1] :].sum())
 
     credits = mentions.mapInArrow(credit, "digest long, credit long")
     totals = rows.select("digest", "credit").where("credit > 0").unionByName(credits)

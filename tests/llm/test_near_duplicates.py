@@ -79,3 +79,27 @@ def test_only_the_texts_asked_for_are_read(spark, filter_bits):
     docs, asked = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(ids, "doc_id long")
     found = near_duplicates.texts_of(docs, asked, filter_bits).collect()
     assert sorted(map(tuple, found)) == sorted(r for r in rows if r[0] is not None and r[0] % 7 == 0)
+
+
+def test_a_token_in_every_set_over_many_batches(spark):
+    """Made-up probes: token 1 is in all sets, token 2 in copies of one set, and the others in two sets each."""
+    count = 500
+    rows = [(i, 100, i, 0, [1, 1000 + i // 2], []) for i in range(count)]
+    rows += [(count + i, 100, -5, 0, [2], [1]) for i in range(count)]
+    schema = "doc_id long, n_shingles long, digest long, credit long, asked array<long>, told array<long>"
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        found = near_duplicates.promising(spark.createDataFrame(rows, schema), 98).collect()
+    finally:
+        spark.conf.set(size, before)
+    # At 98 percent a set of 100 needs 8 credits; with 12 tokens, one is enough.
+    assert found == []
+    few = [(i, 12, d, c, a, t) for i, _, d, c, a, t in rows]
+    spark.conf.set(size, "7")
+    try:
+        found = near_duplicates.promising(spark.createDataFrame(few, schema), 98).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r.digest for r in found} == set(range(count))
