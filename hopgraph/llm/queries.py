@@ -15,7 +15,6 @@ from hopgraph.llm import (
     quality,
     rules,
     sharding,
-    simhash,
     vector_codes,
     word_index,
 )
@@ -69,11 +68,6 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(read_table(spark, tables_dir, "documents"))
 
 
-def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How near each document's fingerprint is to that of its half-edited text and to the next document's."""
-    return simhash.edit_likeness(read_table(spark, tables_dir, "documents"))
-
-
 def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes of 16 parts for every complete embedding, and the error they leave."""
     return vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))

@@ -13,7 +13,6 @@ compared.  One block alone would be too short to tell fingerprints apart.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from functools import reduce
 
@@ -22,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.storage import cut_points
 from hopgraph.llm.words import coded_words, mixed, slices, word_hashes
 
 BITS = 256
@@ -141,80 +139,24 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - np.unpackbits(a ^ b, axis=1).mean(axis=1)
 
 
-def edited_text(text: str, following: str) -> str:
-    """``text`` with its second half replaced by the start of ``following``."""
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
+def compare_texts(df: DataFrame, others: list[str], text_col: str = "text", bits: int = BITS) -> DataFrame:
+    """``df`` with fingerprints in place of the texts, and how alike each other text is to ``text_col``.
 
-
-def with_next_in_order(documents: DataFrame) -> DataFrame:
-    """Documents in ranges of descending id, each range closed by a copy of the next range's first.
-
-    Columns: ``bucket``, ``doc_id``, ``text`` and ``closing``, sorted so that the
-    row after a document, within its range, is the next document.
+    ``others`` names the text columns to compare with.  New columns: ``fingerprint``
+    and, for each other text, ``<name>_fingerprint`` and ``near_<name>``, the share of
+    equal bits.  A null text counts as empty, and every row is compared by itself.
     """
-    ids = documents.select("doc_id")
-    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = cut_points(ids, "doc_id", ranges)
-    above = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c > F.col("doc_id"))) if cuts else F.lit(0)
-    bucket = F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(above)
-    heads = {
-        r["bucket"]: r["head"]
-        for r in ids.groupBy(bucket.alias("bucket")).agg(F.max("doc_id").alias("head")).collect()
-    }  # one row for each range
-    used = sorted(k for k, head in heads.items() if head is not None)
-    closes = [(heads[k], previous) for previous, k in zip([used[-1], *used[:-1]], used)] if used else []
-    closing = documents.sparkSession.createDataFrame(closes, "head long, closes int")
-    own = documents.select(bucket.alias("bucket"), "doc_id", "text")
-    copies = F.when(F.col("closes").isNull(), F.array("bucket")).otherwise(F.array("bucket", "closes"))
-    return (
-        own.join(F.broadcast(closing), F.col("doc_id") == F.col("head"), "left")
-        .select("doc_id", "text", F.posexplode(copies).alias("closing", "bucket"))
-        .repartition(ranges, "bucket")
-        .sortWithinPartitions("bucket", "closing", F.col("doc_id").desc_nulls_last(), "text")
-    )
-
-
-def edit_likeness(documents: DataFrame, bits: int = BITS) -> DataFrame:
-    """How alike each document's fingerprint is to that of its half-replaced text, and to the next one's.
-
-    The next document is the one with the next smaller id, and the first one
-    after the last.  Null texts count as empty; rows with one id follow each
-    other in the order of their texts, and rows without an id come last.
-    """
-    columns = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    names = [c.split()[0] for c in columns.split(", ")]
+    texts = [text_col, *others]
+    kept = [c for c in df.columns if c not in texts]
+    prints = ["fingerprint", *(f"{o}_fingerprint" for o in others)]
+    near = [f"near_{o}" for o in others]
 
     def run(batches):
-        held = None  # the last row waits for the one after it
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            closing = batch.column(2).to_pylist()
-            if held:
-                ids, texts, closing = [held[0], *ids], [held[1], *texts], [held[2], *closing]
-            held = ids[-1], texts[-1], closing[-1]
-            yield from compared(ids, texts, closing)
-        if held and not held[2]:  # no document closes its range: only rows without ids
-            yield from compared([held[0], None], [held[1], held[1]], [0, 1])
-
-    def compared(ids, texts, closing):
-        for top in range(0, len(ids) - 1, 1000):
-            own = texts[top : top + 1001]
-            prints = fingerprint_batch(pa.array(own, pa.large_string()), bits)
-            edited = [edited_text(a, b) for a, b in zip(own, own[1:])]
-            changed = fingerprint_batch(pa.array(edited, pa.large_string()), bits)
-            real = [i for i in range(len(edited)) if not closing[top + i]]
-            if real:
-                values = [
-                    [ids[top + i] for i in real],
-                    [len(own[i]) for i in real],
-                    [hashlib.sha256(edited[i].encode()).hexdigest() for i in real],
-                    _hex(prints[real]),
-                    _hex(changed[real]),
-                    _likeness(prints[:-1], changed)[real],
-                    _likeness(prints[:-1], prints[1:])[real],
-                ]
-                kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
-                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names=names)
-
-    return with_next_in_order(documents).select("doc_id", "text", "closing").mapInArrow(run, columns)
+            own, *rest = (fingerprint_batch(column, bits) for column in batch.columns[len(kept) :])
+            columns = [pa.array(_hex(p), pa.string()) for p in (own, *rest)] + [pa.array(_likeness(own, p)) for p in rest]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=[*kept, *prints, *near])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*kept).schema]
+    fields += [f"`{n}` string" for n in prints] + [f"`{n}` double" for n in near]
+    return df.select(*kept, *texts).mapInArrow(run, ", ".join(fields))
