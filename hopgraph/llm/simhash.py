@@ -63,7 +63,7 @@ def _fingerprints(texts: pa.Array, bits: int) -> np.ndarray:
     return out
 
 
-def _hex(prints: np.ndarray) -> list[str]:
+def hex_digits(prints: np.ndarray) -> list[str]:
     return [p.tobytes().hex() for p in prints]
 
 
@@ -77,7 +77,7 @@ def fingerprints(
 
     def run(batches):
         for batch in batches:
-            prints = _hex(fingerprint_batch(batch.column(1), bits))
+            prints = hex_digits(fingerprint_batch(batch.column(1), bits))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(prints, pa.string())], names=[id_col, "fingerprint"]
             )
@@ -134,7 +134,7 @@ def near_fingerprints(prints: DataFrame, radius: int | None = None, bits: int =
     return near.select("a", "b", "distance").distinct()
 
 
-def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal bits, row by row."""
     return 1 - np.unpackbits(a ^ b, axis=1).mean(axis=1)
 
@@ -154,7 +154,7 @@ def compare_texts(df: DataFrame, others: list[str], text_col: str = "text", bits
     def run(batches):
         for batch in batches:
             own, *rest = (fingerprint_batch(column, bits) for column in batch.columns[len(kept) :])
-            columns = [pa.array(_hex(p), pa.string()) for p in (own, *rest)] + [pa.array(_likeness(own, p)) for p in rest]
+            columns = [pa.array(hex_digits(p), pa.string()) for p in (own, *rest)] + [pa.array(likeness(own, p)) for p in rest]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=[*kept, *prints, *near])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*kept).schema]
