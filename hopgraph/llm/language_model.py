@@ -10,9 +10,10 @@ own, are learned by expectation-maximisation on a deleted part of the training
 texts, whose counts the estimates leave out.
 
 Counts cover all training documents and are keyed by the real contexts.  Texts
-are coded in chunks, each chunk asks once for each of its words and word pairs,
-and the answers come back to the chunk.  Pairs travel as compressed blocks of
-sorted keys, one for each chunk and bucket of pairs.
+are coded in chunks, which stay where they are, in buckets: each chunk asks once
+for its words and for those word pairs that other chunks may hold too, and only
+the answers come back.  Questions travel as compressed blocks of sorted keys, one
+for each chunk and bucket of keys.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.storage import written
-from hopgraph.llm.words import coded_words, slices
+from hopgraph.llm.storage import written, written_in_buckets
+from hopgraph.llm.words import coded_words, slices, word_hashes
 
 BYTES_PER_CHUNK = 16_000_000
-WORDS_PER_BLOCK = 200_000
 #: Character contexts are up to so long; a symbol takes 9 bits: 256 bytes and the end mark.
 LONGEST = 3
 SYMBOLS = 257
@@ -40,6 +40,8 @@ BUCKETS = 12
 SETTLED = 0.0001
 #: One training document in so many is deleted to learn the weights.
 DELETED = 10
+#: No word is less likely, so that every logarithm is finite.
+LEAST = 1e-300
 #: The end of a text is a token too, and the context of a text's first word; words never hold white space.
 TEXT_END = "\n"
 
@@ -117,6 +119,12 @@ def bucket_of(times: Column) -> Column:
     return F.least(F.lit(BUCKETS - 1), F.floor(F.log2(1 + times) / 2)).cast("int")
 
 
+def weight_table(weights: np.ndarray) -> Column:
+    """Weights by bucket and order as one constant column."""
+    rows = (", ".join(f"{w!r}D" for w in row) for row in weights.tolist())
+    return F.expr("array(" + ", ".join(f"array({row})" for row in rows) + ")")
+
+
 def settled_weights(events: DataFrame, orders: int, buckets: int = BUCKETS) -> np.ndarray:
     """Weights of each bucket's estimates that make the events likeliest.
 
@@ -126,7 +134,7 @@ def settled_weights(events: DataFrame, orders: int, buckets: int = BUCKETS) -> n
     weights = np.full((buckets, orders), 1 / orders)
     before = -np.inf
     while True:
-        shared = F.array(*[F.array(*map(F.lit, row)) for row in weights.tolist()])
+        shared = weight_table(weights)
         parts = [F.col(f"e{k}") * shared[F.col("bucket")][k] for k in range(orders)]
         joint = events.select("bucket", "times", *[p.alias(f"j{k}") for k, p in enumerate(parts)])
         total = sum((F.col(f"j{k}") for k in range(1, orders)), F.col("j0"))
@@ -143,43 +151,25 @@ def settled_weights(events: DataFrame, orders: int, buckets: int = BUCKETS) -> n
         before = likelihood
 
 
-def word_blocks(counts: DataFrame) -> DataFrame:
-    """Blocks of the distinct words: ``(block, words, seen, kept, grams, gram_seen, gram_deleted)``.
-
-    ``kept`` counts a word outside the deleted part.
-    """
-    names = ["block", "words", "seen", "kept", "grams", "gram_seen", "gram_deleted"]
+def chunk_grams(chunks: DataFrame) -> DataFrame:
+    """``(chunk, grams, gram_seen, gram_deleted)``: the distinct grams of each chunk's words and their counts."""
+    names = ["chunk", "grams", "gram_seen", "gram_deleted"]
 
     def run(batches):
-        block = TaskContext.get().partitionId() << 32
-        held, size = [], 0
-
-        def made():
-            table = pa.Table.from_batches(held).combine_chunks()
-            words, seen, deleted = (table.column(i).chunk(0) for i in range(3))
-            gram, word = spelled_grams(words)
-            grams, code = np.unique(gram, return_inverse=True)
-            seen, deleted = np.asarray(seen), np.asarray(deleted)
-            sums = [np.bincount(code, n[word], len(grams)).astype(np.int64) for n in (seen, deleted)]
-            lists = [words, pa.array(seen), pa.array(seen - deleted), pa.array(grams), *map(pa.array, sums)]
-            columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
-            return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *columns], names=names)
-
         for batch in batches:
-            if len(batch):
-                held.append(batch)
-                size += len(batch)
-            if size >= WORDS_PER_BLOCK:
-                yield made()
-                held, size, block = [], 0, block + 1
-        if held:
-            yield made()
+            for i in range(len(batch)):
+                words, seen, deleted = (batch.column(k)[i].values for k in (1, 2, 3))
+                gram, word = spelled_grams(words)
+                grams, code = np.unique(gram, return_inverse=True)
+                sums = [np.bincount(code, np.asarray(n)[word], len(grams)).astype(np.int64) for n in (seen, deleted)]
+                lists = [pa.array([x], pa.list_(pa.int64())) for x in (grams, *sums)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), *lists], names=names)
 
-    schema = "block long, words array<string>, " + ", ".join(f"{n} array<long>" for n in names[2:])
-    return counts.select("word", "seen", "deleted").mapInArrow(run, schema)
+    schema = "chunk long, grams array<long>, gram_seen array<long>, gram_deleted array<long>"
+    return chunks.select("chunk", "words", "seen", "deleted").mapInArrow(run, schema)
 
 
-def gram_estimates(blocks: DataFrame) -> DataFrame:
+def gram_estimates(grams: DataFrame) -> DataFrame:
     """Every gram's estimates of all orders, with the deleted part left out (``kept_e0`` ...) and in (``seen_e0`` ...).
 
     The longest order comes first and a uniform estimate last; ``kept_bucket``
@@ -187,7 +177,7 @@ def gram_estimates(blocks: DataFrame) -> DataFrame:
     gram in the deleted part.
     """
     grams = (
-        blocks.select(F.inline(F.arrays_zip("grams", "gram_seen", "gram_deleted")))
+        grams.select(F.inline(F.arrays_zip("grams", "gram_seen", "gram_deleted")))
         .groupBy(F.col("grams").alias("gram"))
         .agg(F.sum("gram_seen").alias("seen"), F.sum("gram_deleted").alias("deleted"))
     )
@@ -214,68 +204,25 @@ def gram_estimates(blocks: DataFrame) -> DataFrame:
     return written(found.withColumns({f"{n}_e{LONGEST + 1}": uniform for n in ("seen", "kept")}), "gram-estimates")
 
 
-def score_words(counts: DataFrame) -> DataFrame:
-    """``(word, id, seen, kept, chance, kept_chance)``: every word's probability without its context.
-
-    ``counts`` has ``(word, seen, deleted)``; ``kept`` and ``kept_chance`` leave out
-    the deleted part.  Ids are whole numbers from 0, with few gaps.
-    """
-    blocks = written(word_blocks(counts), "word-blocks")
-    grams = gram_estimates(blocks)
+def gram_chances(chunks: DataFrame) -> DataFrame:
+    """``(chunk, spelling)``: log probabilities of each of a chunk's grams, with the deleted part in and left out."""
+    asked = written(chunk_grams(chunks), "chunk-grams")
+    grams = gram_estimates(asked)
     orders = LONGEST + 2
     events = grams.where("deleted > 0").select(
         F.col("kept_bucket").alias("bucket"),
         F.col("deleted").alias("times"),
         *[F.col(f"kept_e{k}").alias(f"e{k}") for k in range(orders)],
     )
-    weights = F.array(*[F.array(*map(F.lit, row)) for row in settled_weights(events, orders).tolist()])
+    weights = weight_table(settled_weights(events, orders))
 
     def mixed_estimate(n: str) -> Column:
         parts = [F.col(f"{n}_e{k}") * weights[F.col(f"{n}_bucket")][k] for k in range(orders)]
         return F.log(sum(parts[1:], parts[0])).alias(n)
 
     values = grams.select("gram", mixed_estimate("seen"), mixed_estimate("kept"))
-    asked = blocks.select("block", F.explode("grams").alias("gram"))
-    answers = (
-        asked.join(values, "gram").groupBy("block").agg(F.collect_list(F.struct("gram", "seen", "kept")).alias("answers"))
-    )
-
-    def run(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                words, seen, kept, found = (batch.column(k)[i].values for k in range(4))
-                gram, word = spelled_grams(words)
-                known = np.asarray(found.field("gram"))
-                order = np.argsort(known)
-                at = order[np.searchsorted(known, gram, sorter=order)]
-                spelled = [
-                    pa.array(np.exp(np.bincount(word, np.asarray(found.field(n))[at], len(words)))) for n in ("seen", "kept")
-                ]
-                yield pa.RecordBatch.from_arrays([words, seen, kept, *spelled], names=names)
-
-    schema = "word string, seen long, kept long, spelled double, kept_spelled double"
-    names = [f.split()[0] for f in schema.split(", ")]
-    spelled = blocks.select("block", "words", "seen", "kept").join(answers, "block").drop("block").mapInArrow(run, schema)
-    scored = written(spelled.withColumn("row", F.monotonically_increasing_id()), "spelled-words")
-    part, row = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
-    all_seen, all_kept, known, parts = scored.agg(
-        F.sum("seen"), F.sum("kept"), F.sum(F.when(F.col("seen") > 0, F.col("spelled"))), F.max(part) + 1
-    ).first()
-    own = {n: F.col(n) / F.lit(float(max(1, total or 0))) for n, total in (("seen", all_seen), ("kept", all_kept))}
-    events = scored.where("seen > kept").select(
-        F.lit(0).alias("bucket"), (F.col("seen") - F.col("kept")).alias("times"), own["kept"].alias("e0"), F.col("kept_spelled").alias("e1")
-    )
-    weight = float(settled_weights(events, 2, 1)[0, 0])
-    unknown = (1 - weight) * max(1 - (known or 0.0), 1e-9)
-    chance = F.when(F.col("seen") > 0, weight * own["seen"] + (1 - weight) * F.col("spelled")).otherwise(F.lit(unknown))
-    return scored.select(
-        "word",
-        (row * F.lit(parts or 1) + part).alias("id"),
-        "seen",
-        "kept",
-        F.greatest(chance, F.lit(1e-300)).alias("chance"),
-        F.greatest(weight * own["kept"] + (1 - weight) * F.col("kept_spelled"), F.lit(1e-300)).alias("kept_chance"),
-    )
+    found = asked.select("chunk", F.explode("grams").alias("gram")).join(values, "gram")
+    return found.groupBy("chunk").agg(F.collect_list(F.struct("gram", "seen", "kept")).alias("spelling"))
 
 
 def packed(*columns: np.ndarray) -> bytes:
@@ -290,6 +237,118 @@ def unpacked(payload: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
 
 
+def answers_by_chunk(answers: DataFrame, name: str) -> DataFrame:
+    """``(chunk, name)``: a chunk's answers in the order of their buckets."""
+    blocks = F.array_sort(F.collect_list(F.struct("bucket", "answer")))
+    return answers.groupBy("chunk").agg(F.transform(blocks, lambda b: b["answer"]).alias(name))
+
+
+def by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words' places ordered by bucket and spelling, and where each bucket starts."""
+    bucket = (word_hashes(words) % np.uint64(buckets)).astype(np.int64)
+    keys = pa.table({"bucket": bucket, "word": words})
+    order = np.asarray(pc.sort_indices(keys, [("bucket", "ascending"), ("word", "ascending")])).astype(np.int64)
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def word_counts(chunks: DataFrame, buckets: int) -> DataFrame:
+    """``(chunk, counts)``: what all texts know of each of a chunk's words.
+
+    A block of answers has the words' ids, how often the training texts and those
+    kept have them, whether other chunks hold them, and whether this chunk is the
+    first that does.
+    """
+
+    def ask(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                words, seen, deleted = (batch.column(k)[i].values for k in (1, 2, 3))
+                order, starts = by_bucket(words, buckets)
+                spelled = words.take(pa.array(order)).to_pylist()
+                counts = np.array([seen, deleted])[:, order]
+                used = np.flatnonzero(np.diff(starts))
+                spans = list(zip(starts[used], starts[used + 1]))
+                columns = [
+                    pa.array(used),
+                    pa.array([batch.column(0)[i].as_py()] * len(used), pa.int64()),
+                    pa.array([zstandard.compress(" ".join(spelled[a:b]).encode(), 3) for a, b in spans], pa.binary()),
+                    pa.array([packed(*counts[:, a:b]) for a, b in spans], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "chunk", "words", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")  # which chunk is first must not depend on the order of arrival
+        lists = [pa.array(zstandard.decompress(w.as_py()).decode().split(" ")) for w in table.column("words")]
+        ends = np.cumsum([len(x) for x in lists])[:-1]
+        found = pa.concat_arrays(lists).dictionary_encode()
+        rank = np.empty(len(found.dictionary), np.int64)
+        rank[np.asarray(pc.sort_indices(found.dictionary))] = np.arange(len(rank))
+        place = rank[np.asarray(found.indices)]
+        seen, deleted = np.hstack([unpacked(c.as_py(), 2) for c in table.column("counts")])
+        all_seen, all_deleted = (np.bincount(place, n).astype(np.int64) for n in (seen, deleted))
+        first = np.zeros(len(place), np.int64)
+        first[np.unique(place, return_index=True)[1]] = 1
+        ids = table.column("bucket")[0].as_py() + buckets * place
+        shared = np.bincount(place) > 1
+        values = np.array([ids, all_seen[place], (all_seen - all_deleted)[place], shared[place], first])
+        answers = [packed(*block) for block in np.split(values, ends, axis=1)]
+        return pa.table([table.column("bucket"), table.column("chunk"), pa.array(answers, pa.binary())], names=names)
+
+    names = ["bucket", "chunk", "answer"]
+    asked = chunks.select("chunk", "words", "seen", "deleted").mapInArrow(
+        ask, "bucket long, chunk long, words binary, counts binary"
+    )
+    return answers_by_chunk(asked.groupBy("bucket").applyInArrow(add, "bucket long, chunk long, answer binary"), "counts")
+
+
+def word_values(chunks: DataFrame, buckets: int) -> DataFrame:
+    """``(chunk, values, distinct, spelled, events)``: each chunk's words with their counts and spelled probabilities.
+
+    ``values`` packs the columns that ``CodedChunk`` names.  ``distinct`` counts the
+    words of training texts that no earlier chunk has, and ``spelled`` sums their
+    probabilities.  ``events`` has the words of the chunk's deleted texts.
+    """
+    names = ["chunk", "values", "distinct", "spelled", "events"]
+
+    def run(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                words, deleted, answers, spelling = (batch.column(k)[i].values for k in (1, 2, 3, 4))
+                deleted = np.asarray(deleted)
+                order, _ = by_bucket(words, buckets)
+                values = np.empty((5, len(words)), np.int64)
+                values[:, order] = np.hstack([unpacked(a.as_py(), 5) for a in answers])
+                ids, seen, kept, shared, first = values
+                gram, word = spelled_grams(words)
+                known = np.asarray(spelling.field("gram"))
+                by_gram = np.argsort(known)
+                at = by_gram[np.searchsorted(known, gram, sorter=by_gram)]
+                chance, kept_chance = (
+                    np.where(used > 0, np.exp(np.bincount(word, np.asarray(spelling.field(n))[at], len(words))), 0.0)
+                    for n, used in (("seen", seen), ("kept", deleted))
+                )
+                own = (first > 0) & (seen > 0)
+                away = deleted > 0
+                events = pa.StructArray.from_arrays(
+                    [pa.array(deleted[away]), pa.array(kept[away]), pa.array(kept_chance[away])], ["times", "kept", "e1"]
+                )
+                columns = [
+                    batch.column(0).slice(i, 1),
+                    pa.array([packed(ids, seen, kept, shared, chance.view(np.int64), kept_chance.view(np.int64))]),
+                    pa.array([int(own.sum())], pa.int64()),
+                    pa.array([float(chance[own].sum())]),
+                    pa.ListArray.from_arrays(pa.array([0, len(events)], pa.int32()), events),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = (
+        "chunk long, values binary, distinct long, spelled double, "
+        "events array<struct<times: long, kept: long, e1: double>>"
+    )
+    joined = chunks.select("chunk", "words", "deleted").join(word_counts(chunks, buckets), "chunk")
+    return joined.join(gram_chances(chunks), "chunk").mapInArrow(run, schema)
+
+
 class CodedChunk:
     """A chunk's tokens with what is known of its words.
 
@@ -297,68 +356,88 @@ class CodedChunk:
     ``row`` is the token's document.
     """
 
-    FIELDS = ["held_out", "away", "texts", "answers"]
+    FIELDS = ["held_out", "away", "texts", "values"]
 
     def __init__(self, batch: pa.RecordBatch, i: int):
-        held, away, texts, found = (batch.column(batch.schema.get_field_index(n))[i] for n in self.FIELDS)
-        self.held_out, found = held.values, found.values
+        held, away, texts, values = (batch.column(batch.schema.get_field_index(n))[i] for n in self.FIELDS)
+        self.held_out = held.values
         self.learned = ~np.asarray(held.values, bool)
         self.away = self.learned & np.asarray(away.values, bool)
-        payload = np.frombuffer(zstandard.decompress(texts.as_py()), np.int32)
+        payload = np.frombuffer(zstandard.decompress(texts.as_py()), np.int32).astype(np.int64)
         n = len(self.away)
         sizes, codes = payload[:n], payload[n:]
-        self.sizes = sizes.astype(np.int64) + 1
-        order = np.argsort(np.asarray(found.field("at")))
-        self.id, self.seen, self.kept, self.chance, self.kept_chance = (
-            np.asarray(found.field(name))[order] for name in ("id", "seen", "kept", "chance", "kept_chance")
-        )
-        self.word = np.insert(codes, np.cumsum(sizes), len(order) - 1)  # the end is the chunk's last word
+        self.sizes = sizes + 1
+        self.id, self.seen, self.kept, shared, spelled, kept_spelled = unpacked(values.as_py(), 6)
+        self.shared = shared > 0
+        self.spelled, self.kept_spelled = spelled.view(np.float64), kept_spelled.view(np.float64)
+        self.word = np.insert(codes, np.cumsum(sizes), len(self.id) - 1)  # the end is the chunk's last word
         self.context = np.roll(self.word, 1)
         self.row = np.repeat(np.arange(n), self.sizes)
 
-    def pairs(self, ids: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs' keys in order, each token's place among them, and where each bucket starts.
 
-        A key holds the bucket, the context and the word, and no two pairs share one.
-        """
-        first, second = self.id[self.context], self.id[self.word]
-        per_context = ids // buckets + 1
-        keys = ((first + second) % buckets * ids + first) * per_context + second // buckets
-        keys, place = np.unique(keys, return_inverse=True)
-        return keys, place, np.searchsorted(keys, np.arange(buckets + 1) * (ids * per_context))
+class ChunkPairs:
+    """A chunk's distinct word pairs.
+
+    ``place`` is each token's pair, ``seen`` and ``kept`` count the pairs in the
+    chunk's own training texts.  Only pairs of two words that other chunks hold too
+    are ``sent``, ordered by bucket, context and word; of the others the chunk has
+    every occurrence.
+    """
+
+    def __init__(self, chunk: CodedChunk, buckets: int):
+        keys, self.place = np.unique(chunk.context * len(chunk.id) + chunk.word, return_inverse=True)
+        context, word = np.divmod(keys, len(chunk.id))
+        self.seen, away = (
+            np.bincount(self.place, n[chunk.row], len(keys)).astype(np.int64) for n in (chunk.learned, chunk.away)
+        )
+        self.kept = self.seen - away
+        sent = np.flatnonzero(chunk.shared[context] & chunk.shared[word])
+        first, second = chunk.id[context[sent]], chunk.id[word[sent]]
+        bucket = (first + second) % buckets
+        order = np.lexsort((second, first, bucket))
+        self.sent, self.first, self.second = sent[order], first[order], second[order]
+        self.starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+    def add(self, answers: list[bytes] | None) -> None:
+        """Take in how often other chunks have the pairs sent."""
+        if answers:
+            seen, kept = np.hstack([unpacked(a, 2) for a in answers])
+            self.seen[self.sent] += seen
+            self.kept[self.sent] += kept
 
 
-def pair_counts(texts: DataFrame, ids: int, buckets: int) -> DataFrame:
-    """``(chunk, counts)``: how often all training texts, and those kept, have each of a chunk's pairs."""
-    names = ["bucket", "chunk", "pairs"]
+def pair_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    """``(chunk, pairs)``: how often other chunks' training texts, and those kept, have the pairs a chunk sends."""
 
     def ask(batches):
         for batch in batches:
             for i in range(len(batch)):
-                chunk = CodedChunk(batch, i)
-                keys, place, starts = chunk.pairs(ids, buckets)
-                seen, away = (np.bincount(place, n[chunk.row], len(keys)) for n in (chunk.learned, chunk.away))
-                used = np.flatnonzero(np.diff(starts))
+                pairs = ChunkPairs(CodedChunk(batch, i), buckets)
+                used = np.flatnonzero(np.diff(pairs.starts))
+                seen, kept = pairs.seen[pairs.sent], pairs.kept[pairs.sent]
                 blocks = [
-                    packed(np.diff(keys[a:b], prepend=0), seen[a:b], seen[a:b] - away[a:b])
-                    for a, b in zip(starts[used], starts[used + 1])
+                    packed(np.diff(pairs.first[a:b], prepend=0), pairs.second[a:b], seen[a:b], kept[a:b])
+                    for a, b in zip(pairs.starts[used], pairs.starts[used + 1])
                 ]
                 number = batch.column(0)[i].as_py()
                 columns = [pa.array(used), pa.array([number] * len(used), pa.int64()), pa.array(blocks, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     def add(table: pa.Table) -> pa.Table:
-        blocks = [unpacked(b.as_py(), 3) for b in table.column("pairs")]
+        blocks = [unpacked(b.as_py(), 4) for b in table.column("answer")]
         ends = np.cumsum([b.shape[1] for b in blocks])[:-1]
-        keys, place = np.unique(np.concatenate([np.cumsum(b[0]) for b in blocks]), return_inverse=True)
-        sums = [np.bincount(place, np.concatenate([b[k] for b in blocks]), len(keys))[place] for k in (1, 2)]
-        counts = [packed(*both) for both in zip(*(np.split(n, ends) for n in sums))]
-        return pa.table([table.column("bucket"), table.column("chunk"), pa.array(counts, pa.binary())], names=names)
-
-    schema = "bucket long, chunk long, pairs binary"
+        context = np.unique(np.concatenate([np.cumsum(b[0]) for b in blocks]), return_inverse=True)[1]
+        _, second, seen, kept = np.hstack(blocks)
+        words, word = np.unique(second, return_inverse=True)
+        place = np.unique(context * len(words) + word, return_inverse=True)[1]
+        others = np.array([np.bincount(place, n).astype(np.int64)[place] - n for n in (seen, kept)])
+        answers = [packed(*block) for block in np.split(others, ends, axis=1)]
+        return pa.table([table.column("bucket"), table.column("chunk"), pa.array(answers, pa.binary())], names=names)
+
+    names = ["bucket", "chunk", "answer"]
+    schema = "bucket long, chunk long, answer binary"
     asked = texts.select("chunk", *CodedChunk.FIELDS).mapInArrow(ask, schema)
-    summed = asked.groupBy("bucket").applyInArrow(add, schema)
-    return summed.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("bucket", "pairs"))).alias("counts"))
+    return answers_by_chunk(asked.groupBy("bucket").applyInArrow(add, schema), "pairs")
 
 
 def score_texts(df: DataFrame, held_out: Column) -> DataFrame:
@@ -372,65 +451,64 @@ def score_texts(df: DataFrame, held_out: Column) -> DataFrame:
     """
     deleted = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("deleted")), F.lit(DELETED)) == 0
     marked = df.select("doc_id", held_out.alias("held_out"), deleted.alias("deleted"), "text")
-    coded = written(coded_texts(marked), "coded-texts")
-    words = coded.select("chunk", F.inline(F.arrays_zip("words", "seen", "deleted")))
-    counts = written(
-        words.groupBy(F.col("words").alias("word")).agg(F.sum("seen").alias("seen"), F.sum("deleted").alias("deleted")),
-        "word-counts",
-    )
-    values = written(score_words(counts), "word-scores")
-    train_tokens, vocabulary, ids = values.agg(
-        F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0), F.coalesce(F.max("id") + 1, F.lit(1))
+    coded = written_in_buckets(coded_texts(marked), "coded-texts", "chunk")
+    total = F.aggregate("seen", F.lit(0).cast("long"), lambda a, n: a + n)
+    gone = F.aggregate("deleted", F.lit(0).cast("long"), lambda a, n: a + n)
+    n_chunks, train_tokens, away_tokens = coded.agg(
+        F.count("*"), F.coalesce(F.sum(total), F.lit(0)), F.coalesce(F.sum(gone), F.lit(0))
     ).first()
-    asked = coded.select("chunk", F.posexplode("words").alias("at", "word"))
-    answers = (
-        asked.join(values, "word")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("at", "id", "seen", "kept", "chance", "kept_chance")).alias("answers"))
-    )  # the words of one chunk
-    texts = written(coded.drop("words", "seen", "deleted").join(answers, "chunk"), "valued-texts")
-    # A bucket has about as many pairs as two chunks.
-    buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), texts.count() // 2)
-    if ids * (ids + buckets) >= 2**63:
-        raise ValueError(f"{ids} distinct words are too many for the keys of word pairs")
-    counted = written(texts.join(pair_counts(texts, ids, buckets), "chunk"), "counted-texts")
+    # A bucket has about as many words, or pairs, as two chunks.
+    buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_chunks // 2)
+    values = written_in_buckets(word_values(coded, buckets), "word-values", "chunk")
+    vocabulary, known = values.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
+    kept_tokens = max(1, train_tokens - away_tokens)
+    events = values.select(F.inline("events")).select(
+        F.lit(0).alias("bucket"), "times", (F.col("kept") / F.lit(float(kept_tokens))).alias("e0"), "e1"
+    )
+    own_weight = float(settled_weights(events, 2, 1)[0, 0])
+    unknown = (1 - own_weight) * max(1 - known, 1e-9)
+    texts = coded.drop("words", "seen", "deleted").join(values.select("chunk", "values"), "chunk")
+    counted = texts.join(written_in_buckets(pair_counts(texts, buckets), "pair-counts", "chunk"), "chunk", "left")
     unit = float(np.log10(train_tokens + 0.5 * (vocabulary + 1)))
 
     def bucket(times: np.ndarray) -> np.ndarray:
         return np.minimum(BUCKETS - 1, np.log2(1 + times) // 2).astype(np.int64)
 
     def chunks(batches):
-        """Each chunk with the counts of its tokens' pairs."""
+        """Each chunk with its pairs, counted in all texts."""
         for batch in batches:
             for i in range(len(batch)):
                 chunk = CodedChunk(batch, i)
-                blocks = batch.column(batch.schema.get_field_index("counts"))[i].values.field("pairs")
-                place = chunk.pairs(ids, buckets)[1]
-                yield batch.column(0)[i].values, chunk, np.hstack([unpacked(b.as_py(), 2) for b in blocks])[:, place]
+                pairs = ChunkPairs(chunk, buckets)
+                pairs.add(batch.column(batch.schema.get_field_index("pairs"))[i].as_py())
+                yield batch.column(0)[i].values, chunk, pairs
 
     def expect(batches):
         """Tokens of the deleted part; those whose pair is new are one row for each bucket."""
-        for _, chunk, (_, pair) in chunks(batches):
-            times = chunk.kept[chunk.context]
+        for _, chunk, pairs in chunks(batches):
+            pair, times = pairs.kept[pairs.place], chunk.kept[chunk.context]
+            chance = own_weight * chunk.kept / kept_tokens + (1 - own_weight) * chunk.kept_spelled
             own = chunk.away[chunk.row] & (times > 0)
             old, new = own & (pair > 0), np.bincount(bucket(times[own & (pair == 0)]), minlength=BUCKETS)
             columns = [
                 np.concatenate((bucket(times[old]), np.arange(BUCKETS))),
                 np.concatenate((np.ones(old.sum(), np.int64), new)),
                 np.concatenate((pair[old] / times[old], np.zeros(BUCKETS))),
-                np.concatenate((chunk.kept_chance[chunk.word[old]], np.ones(BUCKETS))),
+                np.concatenate((np.maximum(chance, LEAST)[chunk.word[old]], np.ones(BUCKETS))),
             ]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "times", "e0", "e1"])
 
-    fields = [*CodedChunk.FIELDS, "counts"]
+    fields = [*CodedChunk.FIELDS, "pairs"]
     events = counted.select("ids", *fields).mapInArrow(expect, "bucket long, times long, e0 double, e1 double")
     weights = settled_weights(written(events, "deleted-pairs"), 2)[:, 0]
 
     def run(batches):
-        for own_ids, chunk, (pair, _) in chunks(batches):
+        for own_ids, chunk, pairs in chunks(batches):
             times, seen = chunk.seen[chunk.context], chunk.seen[chunk.word]
             weight = np.where(times > 0, weights[bucket(times)], 0)
-            chance = weight * pair / np.maximum(1, times) + (1 - weight) * chunk.chance[chunk.word]
+            alone = own_weight * chunk.seen / max(1, train_tokens) + (1 - own_weight) * chunk.spelled
+            alone = np.maximum(np.where(chunk.seen > 0, alone, unknown), LEAST)
+            chance = weight * pairs.seen[pairs.place] / np.maximum(1, times) + (1 - weight) * alone[chunk.word]
 
             def total(of_token: np.ndarray) -> np.ndarray:
                 return np.bincount(chunk.row, of_token, len(own_ids))

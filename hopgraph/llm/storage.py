@@ -19,6 +19,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def written_in_buckets(df: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like ``written``, but as a table in buckets by ``key``: joins by it don't shuffle its rows again."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    name = purpose.replace("-", "_") + "_" + folder.rsplit("-", 1)[1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", folder).saveAsTable(name)
+    return spark.table(name)
+
+
 def cut_points(df: DataFrame, column: str, parts: int) -> list[int]:
     """At most ``parts - 1`` ascending values that cut a whole-number column into about equal parts."""
     shares = [i / parts for i in range(1, parts)]

@@ -113,8 +113,9 @@ def test_character_contexts_share_no_counts(spark):
     """Each three-byte context has its own estimate, however many there are."""
     draw = random.Random(9)
     words = sorted({"".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=5)) for _ in range(20_000)})
-    df = spark.createDataFrame([(w, 1, 0) for w in words], "word string, seen long, deleted long")
-    grams = language_model.gram_estimates(language_model.word_blocks(df))
+    parts = [(k, words[k::4], [1] * len(words[k::4]), [0] * len(words[k::4])) for k in range(4)]
+    chunks = spark.createDataFrame(parts, "chunk long, words array<string>, seen array<long>, deleted array<long>")
+    grams = language_model.gram_estimates(language_model.chunk_grams(chunks))
     after, context = Counter(), Counter()
     for word in words:
         marked = [256] * 3 + list(word.encode()) + [256]
