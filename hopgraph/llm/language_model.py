@@ -115,6 +115,12 @@ def spelled_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return gram, word
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, in no order, and each value's place among them."""
+    coded = pa.array(values).dictionary_encode()
+    return np.asarray(coded.dictionary), np.asarray(coded.indices).astype(np.int64)
+
+
 def bucket_of(times: Column) -> Column:
     return F.least(F.lit(BUCKETS - 1), F.floor(F.log2(1 + times) / 2)).cast("int")
 
@@ -160,7 +166,7 @@ def chunk_grams(chunks: DataFrame) -> DataFrame:
             for i in range(len(batch)):
                 words, seen, deleted = (batch.column(k)[i].values for k in (1, 2, 3))
                 gram, word = spelled_grams(words)
-                grams, code = np.unique(gram, return_inverse=True)
+                grams, code = distinct(gram)
                 sums = [np.bincount(code, np.asarray(n)[word], len(grams)).astype(np.int64) for n in (seen, deleted)]
                 lists = [pa.array([x], pa.list_(pa.int64())) for x in (grams, *sums)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), *lists], names=names)
@@ -320,9 +326,10 @@ def word_values(chunks: DataFrame, buckets: int) -> DataFrame:
                 values[:, order] = np.hstack([unpacked(a.as_py(), 5) for a in answers])
                 ids, seen, kept, shared, first = values
                 gram, word = spelled_grams(words)
+                grams, code = distinct(gram)
                 known = np.asarray(spelling.field("gram"))
                 by_gram = np.argsort(known)
-                at = by_gram[np.searchsorted(known, gram, sorter=by_gram)]
+                at = by_gram[np.searchsorted(known, grams, sorter=by_gram)][code]
                 chance, kept_chance = (
                     np.where(used > 0, np.exp(np.bincount(word, np.asarray(spelling.field(n))[at], len(words))), 0.0)
                     for n, used in (("seen", seen), ("kept", deleted))
@@ -385,16 +392,20 @@ class ChunkPairs:
     """
 
     def __init__(self, chunk: CodedChunk, buckets: int):
-        keys, self.place = np.unique(chunk.context * len(chunk.id) + chunk.word, return_inverse=True)
-        context, word = np.divmod(keys, len(chunk.id))
+        by_id = np.argsort(chunk.id)
+        rank = np.empty_like(by_id)
+        rank[by_id] = np.arange(len(by_id))
+        keys = rank[chunk.context] * len(by_id) + rank[chunk.word]
+        keys, self.place = np.unique(keys, return_inverse=True)  # ordered by the words' ids
+        context, word = (by_id[k] for k in np.divmod(keys, len(by_id)))
         self.seen, away = (
             np.bincount(self.place, n[chunk.row], len(keys)).astype(np.int64) for n in (chunk.learned, chunk.away)
         )
         self.kept = self.seen - away
         sent = np.flatnonzero(chunk.shared[context] & chunk.shared[word])
         first, second = chunk.id[context[sent]], chunk.id[word[sent]]
-        bucket = (first + second) % buckets
-        order = np.lexsort((second, first, bucket))
+        bucket = ((first + second) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
         self.sent, self.first, self.second = sent[order], first[order], second[order]
         self.starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
 
@@ -426,10 +437,10 @@ def pair_counts(texts: DataFrame, buckets: int) -> DataFrame:
     def add(table: pa.Table) -> pa.Table:
         blocks = [unpacked(b.as_py(), 4) for b in table.column("answer")]
         ends = np.cumsum([b.shape[1] for b in blocks])[:-1]
-        context = np.unique(np.concatenate([np.cumsum(b[0]) for b in blocks]), return_inverse=True)[1]
+        context = distinct(np.concatenate([np.cumsum(b[0]) for b in blocks]))[1]
         _, second, seen, kept = np.hstack(blocks)
-        words, word = np.unique(second, return_inverse=True)
-        place = np.unique(context * len(words) + word, return_inverse=True)[1]
+        words, word = distinct(second)
+        place = distinct(context * len(words) + word)[1]
         others = np.array([np.bincount(place, n).astype(np.int64)[place] - n for n in (seen, kept)])
         answers = [packed(*block) for block in np.split(others, ends, axis=1)]
         return pa.table([table.column("bucket"), table.column("chunk"), pa.array(answers, pa.binary())], names=names)
@@ -468,47 +479,57 @@ def score_texts(df: DataFrame, held_out: Column) -> DataFrame:
     own_weight = float(settled_weights(events, 2, 1)[0, 0])
     unknown = (1 - own_weight) * max(1 - known, 1e-9)
     texts = coded.drop("words", "seen", "deleted").join(values.select("chunk", "values"), "chunk")
-    counted = texts.join(written_in_buckets(pair_counts(texts, buckets), "pair-counts", "chunk"), "chunk", "left")
     unit = float(np.log10(train_tokens + 0.5 * (vocabulary + 1)))
 
     def bucket(times: np.ndarray) -> np.ndarray:
         return np.minimum(BUCKETS - 1, np.log2(1 + times) // 2).astype(np.int64)
 
-    def chunks(batches):
-        """Each chunk with its pairs, counted in all texts."""
+    def count(batches):
+        """How often all training texts have each token's pair, and the tokens of the deleted part.
+
+        Of the latter, those whose pair is new are one row for each bucket.
+        """
         for batch in batches:
             for i in range(len(batch)):
                 chunk = CodedChunk(batch, i)
                 pairs = ChunkPairs(chunk, buckets)
                 pairs.add(batch.column(batch.schema.get_field_index("pairs"))[i].as_py())
-                yield batch.column(0)[i].values, chunk, pairs
-
-    def expect(batches):
-        """Tokens of the deleted part; those whose pair is new are one row for each bucket."""
-        for _, chunk, pairs in chunks(batches):
-            pair, times = pairs.kept[pairs.place], chunk.kept[chunk.context]
-            chance = own_weight * chunk.kept / kept_tokens + (1 - own_weight) * chunk.kept_spelled
-            own = chunk.away[chunk.row] & (times > 0)
-            old, new = own & (pair > 0), np.bincount(bucket(times[own & (pair == 0)]), minlength=BUCKETS)
-            columns = [
-                np.concatenate((bucket(times[old]), np.arange(BUCKETS))),
-                np.concatenate((np.ones(old.sum(), np.int64), new)),
-                np.concatenate((pair[old] / times[old], np.zeros(BUCKETS))),
-                np.concatenate((np.maximum(chance, LEAST)[chunk.word[old]], np.ones(BUCKETS))),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "times", "e0", "e1"])
+                pair, times = pairs.kept[pairs.place], chunk.kept[chunk.context]
+                chance = own_weight * chunk.kept / kept_tokens + (1 - own_weight) * chunk.kept_spelled
+                own = chunk.away[chunk.row] & (times > 0)
+                old, new = own & (pair > 0), np.bincount(bucket(times[own & (pair == 0)]), minlength=BUCKETS)
+                columns = [
+                    np.concatenate((bucket(times[old]), np.arange(BUCKETS))),
+                    np.concatenate((np.ones(old.sum(), np.int64), new)),
+                    np.concatenate((pair[old] / times[old], np.zeros(BUCKETS))),
+                    np.concatenate((np.maximum(chance, LEAST)[chunk.word[old]], np.ones(BUCKETS))),
+                ]
+                events = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["bucket", "times", "e0", "e1"])
+                found = [
+                    batch.column(0).slice(i, 1),
+                    pa.array([packed(pairs.seen[pairs.place])]),
+                    pa.ListArray.from_arrays(pa.array([0, len(events)], pa.int32()), events),
+                ]
+                yield pa.RecordBatch.from_arrays(found, names=["chunk", "pairs", "events"])
+
+    asked = texts.join(pair_counts(texts, buckets), "chunk", "left").select("chunk", *CodedChunk.FIELDS, "pairs")
+    schema = "chunk long, pairs binary, events array<struct<bucket: long, times: long, e0: double, e1: double>>"
+    counted = written_in_buckets(asked.mapInArrow(count, schema), "token-pairs", "chunk")
+    weights = settled_weights(counted.select(F.inline("events")), 2)[:, 0]
 
-    fields = [*CodedChunk.FIELDS, "pairs"]
-    events = counted.select("ids", *fields).mapInArrow(expect, "bucket long, times long, e0 double, e1 double")
-    weights = settled_weights(written(events, "deleted-pairs"), 2)[:, 0]
+    def chunks(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                pairs = batch.column(batch.schema.get_field_index("pairs"))[i].as_py()
+                yield batch.column(0)[i].values, CodedChunk(batch, i), unpacked(pairs, 1)[0]
 
     def run(batches):
-        for own_ids, chunk, pairs in chunks(batches):
+        for own_ids, chunk, pair in chunks(batches):
             times, seen = chunk.seen[chunk.context], chunk.seen[chunk.word]
             weight = np.where(times > 0, weights[bucket(times)], 0)
             alone = own_weight * chunk.seen / max(1, train_tokens) + (1 - own_weight) * chunk.spelled
             alone = np.maximum(np.where(chunk.seen > 0, alone, unknown), LEAST)
-            chance = weight * pairs.seen[pairs.place] / np.maximum(1, times) + (1 - weight) * alone[chunk.word]
+            chance = weight * pair / np.maximum(1, times) + (1 - weight) * alone[chunk.word]
 
             def total(of_token: np.ndarray) -> np.ndarray:
                 return np.bincount(chunk.row, of_token, len(own_ids))
@@ -528,4 +549,5 @@ def score_texts(df: DataFrame, held_out: Column) -> DataFrame:
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     names = [f.split()[0] for f in schema.split(", ")]
-    return counted.select("ids", *fields).mapInArrow(run, schema)
+    scored = texts.join(counted.select("chunk", "pairs"), "chunk")
+    return scored.select("ids", *CodedChunk.FIELDS, "pairs").mapInArrow(run, schema)
