@@ -202,7 +202,7 @@ def profile(spark: SparkSession, g: SequenceGraph) -> DataFrame:
         scalar(g.items.join(with_out, "item", "left_anti")),
         scalar(cc.java_components(spark, g.sequences, g.items).select("representative").distinct()),
         scalar(g.items.join(linked, "item", "left_anti")),
-        scalar(tri.triangles(g.simple_edges)),
+        scalar(tri.triangles(g.simple_edges, tri.vertex_ranks(g.simple_edges))),
     )
     return spark.createDataFrame([row], PROFILE_SCHEMA)
 
