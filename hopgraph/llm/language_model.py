@@ -13,11 +13,15 @@ Counts cover all training documents and are keyed by the real contexts.  Texts
 are coded in chunks, which stay where they are, in buckets: each chunk asks once
 for its words and for those word pairs that other chunks may hold too, and only
 the answers come back.  Questions travel as compressed blocks of sorted keys, one
-for each chunk and bucket of keys.
+for each chunk and bucket of keys.  Each chunk is worked on in a function of its own,
+so that its arrays are gone before the next chunk's are made; what is larger than its
+tokens is made for a piece or a share of them at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,12 +44,33 @@ BUCKETS = 12
 SETTLED = 0.0001
 #: One training document in so many is deleted to learn the weights.
 DELETED = 10
+#: So many words are spelled out at a time, and so many tokens looked at in their texts.
+PIECE = 1 << 16
+#: A chunk's word pairs are counted in so many shares, one after another.
+SHARES = 8
 #: No word is less likely, so that every logarithm is finite.
 LEAST = 1e-300
 #: The end of a text is a token too, and the context of a text's first word; words never hold white space.
 TEXT_END = "\n"
 
 
+def release() -> None:
+    """Give memory back that Arrow keeps after its arrays are gone; workers live on for the next tasks."""
+    pa.default_memory_pool().release_unused()
+
+
+def each_chunk(work: Callable[[pa.RecordBatch, int], pa.RecordBatch]) -> Callable:
+    """A function for ``mapInArrow`` that does the work for one chunk after another."""
+
+    def run(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                yield work(batch, i)
+                release()
+
+    return run
+
+
 def coded_texts(df: DataFrame) -> DataFrame:
     """Chunks of documents: ``(chunk, ids, held_out, away, texts, words, seen, deleted)``.
 
@@ -55,38 +80,41 @@ def coded_texts(df: DataFrame) -> DataFrame:
     ``deleted`` and ``text``.
     """
 
+    def coded(part: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
+        words = coded_words(part.column(3))
+        row = words.rows()
+        learned = ~np.asarray(part.column(1), bool)
+        away = learned & np.asarray(part.column(2), bool)
+        size = len(words.vocabulary)
+        order = np.argsort(-np.bincount(words.codes, minlength=size), kind="stable")
+        place = np.empty(size, np.int32)
+        place[order] = np.arange(size)
+        codes = place[words.codes]
+        seen = np.bincount(codes, learned[row], size).astype(np.int64)
+        deleted = np.bincount(codes, away[row], size).astype(np.int64)
+        payload = np.concatenate((words.counts.astype(np.int32), codes))
+        columns = [
+            pa.array([chunk], pa.int64()),
+            pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
+            pa.array([part.column(1).to_pylist()], pa.list_(pa.bool_())),
+            pa.array([away.tolist()], pa.list_(pa.bool_())),
+            pa.array([zstandard.compress(payload, 3)], pa.binary()),
+            pa.ListArray.from_arrays(
+                pa.array([0, size + 1], pa.int32()),
+                pa.concat_arrays([words.vocabulary.take(pa.array(order)).cast(pa.string()), pa.array([TEXT_END])]),
+            ),
+            pa.array([[*seen.tolist(), int(learned.sum())]], pa.list_(pa.int64())),
+            pa.array([[*deleted.tolist(), int(away.sum())]], pa.list_(pa.int64())),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
     def run(batches):
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for a, b in slices(batch.column(3), BYTES_PER_CHUNK):
-                part = batch.slice(a, b - a)
-                words = coded_words(part.column(3))
-                row = words.rows()
-                learned = ~np.asarray(part.column(1), bool)
-                away = learned & np.asarray(part.column(2), bool)
-                size = len(words.vocabulary)
-                order = np.argsort(-np.bincount(words.codes, minlength=size), kind="stable")
-                place = np.empty(size, np.int64)
-                place[order] = np.arange(size)
-                codes = place[words.codes]
-                seen = np.bincount(codes, learned[row], size).astype(np.int64)
-                deleted = np.bincount(codes, away[row], size).astype(np.int64)
-                payload = np.concatenate((words.counts, codes)).astype(np.int32).tobytes()
-                columns = [
-                    pa.array([chunk], pa.int64()),
-                    pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
-                    pa.array([part.column(1).to_pylist()], pa.list_(pa.bool_())),
-                    pa.array([away.tolist()], pa.list_(pa.bool_())),
-                    pa.array([zstandard.compress(payload, 3)], pa.binary()),
-                    pa.ListArray.from_arrays(
-                        pa.array([0, size + 1], pa.int32()),
-                        pa.concat_arrays([words.vocabulary.take(pa.array(order)).cast(pa.string()), pa.array([TEXT_END])]),
-                    ),
-                    pa.array([[*seen.tolist(), int(learned.sum())]], pa.list_(pa.int64())),
-                    pa.array([[*deleted.tolist(), int(away.sum())]], pa.list_(pa.int64())),
-                ]
+                yield coded(batch.slice(a, b - a), chunk)
+                release()
                 chunk += 1
-                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = (
         "chunk long, ids array<long>, held_out array<boolean>, away array<boolean>, texts binary, "
@@ -115,12 +143,28 @@ def spelled_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return gram, word
 
 
+def pieces(size: int) -> list[tuple[int, int]]:
+    """Bounds of consecutive pieces."""
+    return [(a, min(a + PIECE, size)) for a in range(0, size, PIECE)]
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values, in no order, and each value's place among them."""
     coded = pa.array(values).dictionary_encode()
     return np.asarray(coded.dictionary), np.asarray(coded.indices).astype(np.int64)
 
 
+def sorted_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order, and each value's place among them."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - 1
+    return values[first], places
+
+
 def bucket_of(times: Column) -> Column:
     return F.least(F.lit(BUCKETS - 1), F.floor(F.log2(1 + times) / 2)).cast("int")
 
@@ -161,18 +205,22 @@ def chunk_grams(chunks: DataFrame) -> DataFrame:
     """``(chunk, grams, gram_seen, gram_deleted)``: the distinct grams of each chunk's words and their counts."""
     names = ["chunk", "grams", "gram_seen", "gram_deleted"]
 
-    def run(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                words, seen, deleted = (batch.column(k)[i].values for k in (1, 2, 3))
-                gram, word = spelled_grams(words)
-                grams, code = distinct(gram)
-                sums = [np.bincount(code, np.asarray(n)[word], len(grams)).astype(np.int64) for n in (seen, deleted)]
-                lists = [pa.array([x], pa.list_(pa.int64())) for x in (grams, *sums)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), *lists], names=names)
+    def summed(grams: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
+        grams, code = distinct(grams)
+        return np.array([grams, *[np.bincount(code, n, len(grams)).astype(np.int64) for n in counts]])
+
+    def counted(batch: pa.RecordBatch, i: int) -> pa.RecordBatch:
+        words, *counts = (batch.column(k)[i].values for k in (1, 2, 3))
+        found = []
+        for a, b in pieces(len(words)):
+            gram, word = spelled_grams(words.slice(a, b - a))
+            found.append(summed(gram, [np.asarray(n)[a:b][word] for n in counts]))
+        grams, *sums = np.hstack(found)
+        lists = [pa.array([x], pa.list_(pa.int64())) for x in summed(grams, sums)]
+        return pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), *lists], names=names)
 
     schema = "chunk long, grams array<long>, gram_seen array<long>, gram_deleted array<long>"
-    return chunks.select("chunk", "words", "seen", "deleted").mapInArrow(run, schema)
+    return chunks.select("chunk", "words", "seen", "deleted").mapInArrow(each_chunk(counted), schema)
 
 
 def gram_estimates(grams: DataFrame) -> DataFrame:
@@ -283,6 +331,7 @@ def word_counts(chunks: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["bucket", "chunk", "words", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
+        release()
         table = table.sort_by("chunk")  # which chunk is first must not depend on the order of arrival
         lists = [pa.array(zstandard.decompress(w.as_py()).decode().split(" ")) for w in table.column("words")]
         ends = np.cumsum([len(x) for x in lists])[:-1]
@@ -316,44 +365,50 @@ def word_values(chunks: DataFrame, buckets: int) -> DataFrame:
     """
     names = ["chunk", "values", "distinct", "spelled", "events"]
 
-    def run(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                words, deleted, answers, spelling = (batch.column(k)[i].values for k in (1, 2, 3, 4))
-                deleted = np.asarray(deleted)
-                order, _ = by_bucket(words, buckets)
-                values = np.empty((5, len(words)), np.int64)
-                values[:, order] = np.hstack([unpacked(a.as_py(), 5) for a in answers])
-                ids, seen, kept, shared, first = values
-                gram, word = spelled_grams(words)
-                grams, code = distinct(gram)
-                known = np.asarray(spelling.field("gram"))
-                by_gram = np.argsort(known)
-                at = by_gram[np.searchsorted(known, grams, sorter=by_gram)][code]
-                chance, kept_chance = (
-                    np.where(used > 0, np.exp(np.bincount(word, np.asarray(spelling.field(n))[at], len(words))), 0.0)
-                    for n, used in (("seen", seen), ("kept", deleted))
-                )
-                own = (first > 0) & (seen > 0)
-                away = deleted > 0
-                events = pa.StructArray.from_arrays(
-                    [pa.array(deleted[away]), pa.array(kept[away]), pa.array(kept_chance[away])], ["times", "kept", "e1"]
-                )
-                columns = [
-                    batch.column(0).slice(i, 1),
-                    pa.array([packed(ids, seen, kept, shared, chance.view(np.int64), kept_chance.view(np.int64))]),
-                    pa.array([int(own.sum())], pa.int64()),
-                    pa.array([float(chance[own].sum())]),
-                    pa.ListArray.from_arrays(pa.array([0, len(events)], pa.int32()), events),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+    def spelled(words: pa.Array, spelling: pa.StructArray) -> np.ndarray:
+        """The words' log probabilities by spelling, with the deleted part in and left out."""
+        known = np.asarray(spelling.field("gram"))
+        by_gram = np.argsort(known)
+        known = known[by_gram]
+        values = [np.asarray(spelling.field(n))[by_gram] for n in ("seen", "kept")]
+        found = np.empty((2, len(words)))
+        for a, b in pieces(len(words)):
+            gram, word = spelled_grams(words.slice(a, b - a))
+            grams, code = distinct(gram)
+            at = np.searchsorted(known, grams)[code]
+            found[:, a:b] = [np.bincount(word, v[at], b - a) for v in values]
+        return found
+
+    def valued(batch: pa.RecordBatch, i: int) -> pa.RecordBatch:
+        words, deleted, answers, spelling = (batch.column(k)[i].values for k in (1, 2, 3, 4))
+        deleted = np.asarray(deleted)
+        order, _ = by_bucket(words, buckets)
+        values = np.empty((5, len(words)), np.int64)
+        values[:, order] = np.hstack([unpacked(a.as_py(), 5) for a in answers])
+        ids, seen, kept, shared, first = values
+        chance, kept_chance = (
+            np.where(used > 0, np.exp(fit), 0.0) for fit, used in zip(spelled(words, spelling), (seen, deleted))
+        )
+        own = (first > 0) & (seen > 0)
+        away = deleted > 0
+        events = pa.StructArray.from_arrays(
+            [pa.array(deleted[away]), pa.array(kept[away]), pa.array(kept_chance[away])], ["times", "kept", "e1"]
+        )
+        columns = [
+            batch.column(0).slice(i, 1),
+            pa.array([packed(ids, seen, kept, shared, chance.view(np.int64), kept_chance.view(np.int64))]),
+            pa.array([int(own.sum())], pa.int64()),
+            pa.array([float(chance[own].sum())]),
+            pa.ListArray.from_arrays(pa.array([0, len(events)], pa.int32()), events),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = (
         "chunk long, values binary, distinct long, spelled double, "
         "events array<struct<times: long, kept: long, e1: double>>"
     )
     joined = chunks.select("chunk", "words", "deleted").join(word_counts(chunks, buckets), "chunk")
-    return joined.join(gram_chances(chunks), "chunk").mapInArrow(run, schema)
+    return joined.join(gram_chances(chunks), "chunk").mapInArrow(each_chunk(valued), schema)
 
 
 class CodedChunk:
@@ -370,46 +425,67 @@ class CodedChunk:
         self.held_out = held.values
         self.learned = ~np.asarray(held.values, bool)
         self.away = self.learned & np.asarray(away.values, bool)
-        payload = np.frombuffer(zstandard.decompress(texts.as_py()), np.int32).astype(np.int64)
+        payload = np.frombuffer(zstandard.decompress(texts.as_py()), np.int32)
         n = len(self.away)
-        sizes, codes = payload[:n], payload[n:]
+        sizes, codes = payload[:n].astype(np.int64), payload[n:]
         self.sizes = sizes + 1
         self.id, self.seen, self.kept, shared, spelled, kept_spelled = unpacked(values.as_py(), 6)
         self.shared = shared > 0
         self.spelled, self.kept_spelled = spelled.view(np.float64), kept_spelled.view(np.float64)
         self.word = np.insert(codes, np.cumsum(sizes), len(self.id) - 1)  # the end is the chunk's last word
         self.context = np.roll(self.word, 1)
-        self.row = np.repeat(np.arange(n), self.sizes)
+        self.row = np.repeat(np.arange(n, dtype=np.int32), self.sizes)
+        self.by_id = np.argsort(self.id)
+        self.rank = np.empty_like(self.by_id)
+        self.rank[self.by_id] = np.arange(len(self.by_id))
 
 
 class ChunkPairs:
-    """A chunk's distinct word pairs.
+    """The distinct word pairs in one share of a chunk's tokens.
 
-    ``place`` is each token's pair, ``seen`` and ``kept`` count the pairs in the
-    chunk's own training texts.  Only pairs of two words that other chunks hold too
-    are ``sent``, ordered by bucket, context and word; of the others the chunk has
-    every occurrence.
+    ``token`` has the share's tokens and ``place`` the pair of each; ``seen`` and
+    ``kept`` count the pairs in the chunk's own training texts.  Only pairs of two
+    words that other chunks hold too are ``sent``, ordered by bucket, context and
+    word, and ``starts`` has where each bucket from ``low`` on starts; of the others
+    the chunk has every occurrence.
     """
 
-    def __init__(self, chunk: CodedChunk, buckets: int):
-        by_id = np.argsort(chunk.id)
-        rank = np.empty_like(by_id)
-        rank[by_id] = np.arange(len(by_id))
-        keys = rank[chunk.context] * len(by_id) + rank[chunk.word]
-        keys, self.place = np.unique(keys, return_inverse=True)  # ordered by the words' ids
+    def __init__(self, chunk: CodedChunk, token: np.ndarray, low: int, high: int, buckets: int):
+        self.token, self.low = token, low
+        by_id = chunk.by_id
+        keys = chunk.rank[chunk.context[token]]
+        keys *= len(by_id)
+        keys += chunk.rank[chunk.word[token]]
+        keys, self.place = sorted_places(keys)  # ordered by the words' ids
         context, word = (by_id[k] for k in np.divmod(keys, len(by_id)))
-        self.seen, away = (
-            np.bincount(self.place, n[chunk.row], len(keys)).astype(np.int64) for n in (chunk.learned, chunk.away)
-        )
+        row = chunk.row[token]
+        self.seen, away = (np.bincount(self.place, n[row], len(keys)).astype(np.int64) for n in (chunk.learned, chunk.away))
         self.kept = self.seen - away
         sent = np.flatnonzero(chunk.shared[context] & chunk.shared[word])
         first, second = chunk.id[context[sent]], chunk.id[word[sent]]
         bucket = ((first + second) % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         self.sent, self.first, self.second = sent[order], first[order], second[order]
-        self.starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-
-    def add(self, answers: list[bytes] | None) -> None:
+        self.starts = np.searchsorted(bucket[order], np.arange(low, high + 1))
+
+    @classmethod
+    def shares(cls, chunk: CodedChunk, buckets: int) -> Iterator[ChunkPairs]:
+        """The pairs of all tokens; each share has those of some consecutive buckets."""
+        bounds = [buckets * k // SHARES for k in range(SHARES + 1)]
+        share = np.empty(len(chunk.word), np.int8)
+        for a, b in pieces(len(share)):
+            bucket = (chunk.id[chunk.context[a:b]] + chunk.id[chunk.word[a:b]]) % buckets
+            share[a:b] = np.searchsorted(bounds, bucket, "right") - 1
+        for k in range(SHARES):
+            token = np.flatnonzero(share == k)
+            if len(token):
+                yield cls(chunk, token, bounds[k], bounds[k + 1], buckets)
+
+    def used(self) -> np.ndarray:
+        """Places in ``starts`` of the buckets that get questions."""
+        return np.flatnonzero(np.diff(self.starts))
+
+    def add(self, answers: list[bytes]) -> None:
         """Take in how often other chunks have the pairs sent."""
         if answers:
             seen, kept = np.hstack([unpacked(a, 2) for a in answers])
@@ -420,27 +496,36 @@ class ChunkPairs:
 def pair_counts(texts: DataFrame, buckets: int) -> DataFrame:
     """``(chunk, pairs)``: how often other chunks' training texts, and those kept, have the pairs a chunk sends."""
 
+    def questions(pairs: ChunkPairs, number: int) -> pa.RecordBatch:
+        used = pairs.used()
+        seen, kept = pairs.seen[pairs.sent], pairs.kept[pairs.sent]
+        blocks = [
+            packed(np.diff(pairs.first[a:b], prepend=0), pairs.second[a:b], seen[a:b], kept[a:b])
+            for a, b in zip(pairs.starts[used], pairs.starts[used + 1])
+        ]
+        columns = [pa.array(used + pairs.low), pa.array([number] * len(used), pa.int64()), pa.array(blocks, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
     def ask(batches):
         for batch in batches:
             for i in range(len(batch)):
-                pairs = ChunkPairs(CodedChunk(batch, i), buckets)
-                used = np.flatnonzero(np.diff(pairs.starts))
-                seen, kept = pairs.seen[pairs.sent], pairs.kept[pairs.sent]
-                blocks = [
-                    packed(np.diff(pairs.first[a:b], prepend=0), pairs.second[a:b], seen[a:b], kept[a:b])
-                    for a, b in zip(pairs.starts[used], pairs.starts[used + 1])
-                ]
                 number = batch.column(0)[i].as_py()
-                columns = [pa.array(used), pa.array([number] * len(used), pa.int64()), pa.array(blocks, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                yield from (questions(pairs, number) for pairs in ChunkPairs.shares(CodedChunk(batch, i), buckets))
+                release()
 
     def add(table: pa.Table) -> pa.Table:
+        release()
         blocks = [unpacked(b.as_py(), 4) for b in table.column("answer")]
         ends = np.cumsum([b.shape[1] for b in blocks])[:-1]
-        context = distinct(np.concatenate([np.cumsum(b[0]) for b in blocks]))[1]
-        _, second, seen, kept = np.hstack(blocks)
+        place = distinct(np.concatenate([np.cumsum(b[0]) for b in blocks]))[1]  # of the context
+        seen, kept = (np.concatenate([b[k] for b in blocks]) for k in (2, 3))
+        second = np.concatenate([b[1] for b in blocks])
+        del blocks
         words, word = distinct(second)
-        place = distinct(context * len(words) + word)[1]
+        place *= len(words)
+        place += word
+        del second, words, word
+        place = distinct(place)[1]
         others = np.array([np.bincount(place, n).astype(np.int64)[place] - n for n in (seen, kept)])
         answers = [packed(*block) for block in np.split(others, ends, axis=1)]
         return pa.table([table.column("bucket"), table.column("chunk"), pa.array(answers, pa.binary())], names=names)
@@ -484,70 +569,74 @@ def score_texts(df: DataFrame, held_out: Column) -> DataFrame:
     def bucket(times: np.ndarray) -> np.ndarray:
         return np.minimum(BUCKETS - 1, np.log2(1 + times) // 2).astype(np.int64)
 
-    def count(batches):
+    def counted_pairs(batch: pa.RecordBatch, i: int) -> pa.RecordBatch:
         """How often all training texts have each token's pair, and the tokens of the deleted part.
 
         Of the latter, those whose pair is new are one row for each bucket.
         """
-        for batch in batches:
-            for i in range(len(batch)):
-                chunk = CodedChunk(batch, i)
-                pairs = ChunkPairs(chunk, buckets)
-                pairs.add(batch.column(batch.schema.get_field_index("pairs"))[i].as_py())
-                pair, times = pairs.kept[pairs.place], chunk.kept[chunk.context]
-                chance = own_weight * chunk.kept / kept_tokens + (1 - own_weight) * chunk.kept_spelled
-                own = chunk.away[chunk.row] & (times > 0)
-                old, new = own & (pair > 0), np.bincount(bucket(times[own & (pair == 0)]), minlength=BUCKETS)
-                columns = [
-                    np.concatenate((bucket(times[old]), np.arange(BUCKETS))),
-                    np.concatenate((np.ones(old.sum(), np.int64), new)),
-                    np.concatenate((pair[old] / times[old], np.zeros(BUCKETS))),
-                    np.concatenate((np.maximum(chance, LEAST)[chunk.word[old]], np.ones(BUCKETS))),
-                ]
-                events = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["bucket", "times", "e0", "e1"])
-                found = [
-                    batch.column(0).slice(i, 1),
-                    pa.array([packed(pairs.seen[pairs.place])]),
-                    pa.ListArray.from_arrays(pa.array([0, len(events)], pa.int32()), events),
-                ]
-                yield pa.RecordBatch.from_arrays(found, names=["chunk", "pairs", "events"])
+        chunk = CodedChunk(batch, i)
+        answers = batch.column(batch.schema.get_field_index("pairs"))[i].values
+        chance = own_weight * chunk.kept / kept_tokens + (1 - own_weight) * chunk.kept_spelled
+        chance = np.maximum(chance, LEAST)
+        seen, taken = np.empty(len(chunk.word), np.int64), 0
+        columns = [[np.arange(BUCKETS)], [np.zeros(BUCKETS, np.int64)], [np.zeros(BUCKETS)], [np.ones(BUCKETS)]]
+        for pairs in ChunkPairs.shares(chunk, buckets):
+            asked = len(pairs.used())
+            pairs.add([answers[k].as_py() for k in range(taken, taken + asked)])
+            taken += asked
+            seen[pairs.token] = pairs.seen[pairs.place]
+            own = chunk.away[chunk.row[pairs.token]]
+            token, pair = pairs.token[own], pairs.kept[pairs.place[own]]
+            times = chunk.kept[chunk.context[token]]
+            old = (times > 0) & (pair > 0)
+            columns[1][0] += np.bincount(bucket(times[(times > 0) & (pair == 0)]), minlength=BUCKETS)
+            found = bucket(times[old]), np.ones(old.sum(), np.int64), pair[old] / times[old], chance[chunk.word[token[old]]]
+            for column, values in zip(columns, found):
+                column.append(values)
+        columns = [np.concatenate(c) for c in columns]
+        events = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["bucket", "times", "e0", "e1"])
+        found = [
+            batch.column(0).slice(i, 1),
+            pa.array([[packed(seen[a:b]) for a, b in pieces(len(seen))]], pa.list_(pa.binary())),
+            pa.ListArray.from_arrays(pa.array([0, len(events)], pa.int32()), events),
+        ]
+        return pa.RecordBatch.from_arrays(found, names=["chunk", "pairs", "events"])
 
     asked = texts.join(pair_counts(texts, buckets), "chunk", "left").select("chunk", *CodedChunk.FIELDS, "pairs")
-    schema = "chunk long, pairs binary, events array<struct<bucket: long, times: long, e0: double, e1: double>>"
-    counted = written_in_buckets(asked.mapInArrow(count, schema), "token-pairs", "chunk")
+    schema = "chunk long, pairs array<binary>, events array<struct<bucket: long, times: long, e0: double, e1: double>>"
+    counted = written_in_buckets(asked.mapInArrow(each_chunk(counted_pairs), schema), "token-pairs", "chunk")
     weights = settled_weights(counted.select(F.inline("events")), 2)[:, 0]
 
-    def chunks(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                pairs = batch.column(batch.schema.get_field_index("pairs"))[i].as_py()
-                yield batch.column(0)[i].values, CodedChunk(batch, i), unpacked(pairs, 1)[0]
-
-    def run(batches):
-        for own_ids, chunk, pair in chunks(batches):
-            times, seen = chunk.seen[chunk.context], chunk.seen[chunk.word]
-            weight = np.where(times > 0, weights[bucket(times)], 0)
-            alone = own_weight * chunk.seen / max(1, train_tokens) + (1 - own_weight) * chunk.spelled
-            alone = np.maximum(np.where(chunk.seen > 0, alone, unknown), LEAST)
-            chance = weight * pair / np.maximum(1, times) + (1 - weight) * alone[chunk.word]
-
-            def total(of_token: np.ndarray) -> np.ndarray:
-                return np.bincount(chunk.row, of_token, len(own_ids))
-
-            columns = [
-                own_ids,
-                chunk.held_out,
-                pa.array(chunk.sizes),
-                pa.array(total(seen > 0).astype(np.int64)),
-                pa.array(np.full(len(own_ids), train_tokens, np.int64)),
-                pa.array(total(np.log10(seen + 0.5) - unit)),
-                pa.array(total(np.log10(chance))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+    def scores(batch: pa.RecordBatch, i: int) -> pa.RecordBatch:
+        own_ids, chunk = batch.column(0)[i].values, CodedChunk(batch, i)
+        pairs = batch.column(batch.schema.get_field_index("pairs"))[i].values
+        weight = np.where(chunk.seen > 0, weights[bucket(chunk.seen)], 0)
+        alone = own_weight * chunk.seen / max(1, train_tokens) + (1 - own_weight) * chunk.spelled
+        alone = np.maximum(np.where(chunk.seen > 0, alone, unknown), LEAST)
+        of_word = [chunk.seen > 0, np.log10(chunk.seen + 0.5) - unit]
+        known, base, score = np.zeros((3, len(own_ids)))
+        for (a, b), pair in zip(pieces(len(chunk.word)), pairs):
+            word, context, row = chunk.word[a:b], chunk.context[a:b], chunk.row[a:b]
+            after = weight[context] * unpacked(pair.as_py(), 1)[0] / np.maximum(1, chunk.seen[context])
+            chance = after + (1 - weight[context]) * alone[word]
+            first, last = row[0], row[-1] + 1
+            for total, of_token in zip((known, base, score), (*[v[word] for v in of_word], np.log10(chance))):
+                total[first:last] += np.bincount(row - first, of_token)
+
+        columns = [
+            own_ids,
+            chunk.held_out,
+            pa.array(chunk.sizes),
+            pa.array(known.astype(np.int64)),
+            pa.array(np.full(len(own_ids), train_tokens, np.int64)),
+            pa.array(base),
+            pa.array(score),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     names = [f.split()[0] for f in schema.split(", ")]
     scored = texts.join(counted.select("chunk", "pairs"), "chunk")
-    return scored.select("ids", *CodedChunk.FIELDS, "pairs").mapInArrow(run, schema)
+    return scored.select("ids", *CodedChunk.FIELDS, "pairs").mapInArrow(each_chunk(scores), schema)

@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from hopgraph.llm import language, language_model, quality, rules
@@ -144,3 +148,28 @@ def test_empty_tables(spark, tables):
     assert quality.score_documents(empty, labels, apart).count() == 0
     assert rules.judge_documents(empty, labels).count() == 0
     assert language_model.score_texts(empty, apart).count() == 0
+
+
+def test_word_pairs_of_a_large_chunk_are_counted_in_little_memory():
+    rng = np.random.default_rng(1)
+    n_words, n_texts, size = 2_000, 500, 2_000
+    codes = rng.integers(0, n_words - 1, n_texts * size)  # made-up texts of random words
+    ids, seen, ones = rng.permutation(n_words), np.full(n_words, 9), np.ones(n_words, np.int64)
+    texts = np.concatenate((np.full(n_texts, size), codes)).astype(np.int32)
+    columns = {
+        "held_out": pa.array([[i % 5 == 1 for i in range(n_texts)]]),
+        "away": pa.array([[False] * n_texts]),
+        "texts": pa.array([zstandard.compress(texts)]),
+        "values": pa.array([language_model.packed(ids, seen, seen, ones, ones, ones)]),
+    }
+    chunk = language_model.CodedChunk(pa.RecordBatch.from_pydict(columns), 0)
+    found = np.zeros(len(chunk.word), np.int64)
+    tracemalloc.start()
+    for pairs in language_model.ChunkPairs.shares(chunk, 16):
+        found[pairs.token] += pairs.seen[pairs.place]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    key = chunk.context.astype(np.int64) * n_words + chunk.word
+    learned = chunk.learned[chunk.row]
+    assert (found == np.bincount(key, learned, n_words**2)[key]).all()
+    assert peak < 40 * len(chunk.word)
