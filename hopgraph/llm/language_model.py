@@ -31,9 +31,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import written, written_in_buckets
-from hopgraph.llm.words import coded_words, slices, word_hashes
+from hopgraph.llm.words import CodedWords, coded_words, slices, word_hashes
 
 BYTES_PER_CHUNK = 16_000_000
+#: Texts are cut into words so much at a time.
+BYTES_PER_PIECE = 1_000_000
 #: Character contexts are up to so long; a symbol takes 9 bits: 256 bytes and the end mark.
 LONGEST = 3
 SYMBOLS = 257
@@ -46,7 +48,7 @@ SETTLED = 0.0001
 DELETED = 10
 #: So many words are spelled out at a time, and so many tokens looked at in their texts.
 PIECE = 1 << 16
-#: A chunk's word pairs are counted in so many shares, one after another.
+#: The word pairs of a chunk, or of a bucket, are counted in so many shares, one after another.
 SHARES = 8
 #: No word is less likely, so that every logarithm is finite.
 LEAST = 1e-300
@@ -55,8 +57,12 @@ TEXT_END = "\n"
 
 
 def release() -> None:
-    """Give memory back that Arrow keeps after its arrays are gone; workers live on for the next tasks."""
-    pa.default_memory_pool().release_unused()
+    """Give memory back that Arrow and the C library, which NumPy uses, keep after arrays are gone.
+
+    Workers live on for the next tasks.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def each_chunk(work: Callable[[pa.RecordBatch, int], pa.RecordBatch]) -> Callable:
@@ -67,10 +73,25 @@ def each_chunk(work: Callable[[pa.RecordBatch, int], pa.RecordBatch]) -> Callabl
             for i in range(len(batch)):
                 yield work(batch, i)
                 release()
+            del batch  # before the next one is read
 
     return run
 
 
+def coded_in_pieces(texts: pa.Array) -> CodedWords:
+    """What ``coded_words`` gives; only codes and different words are kept of each piece of the texts."""
+    counts, codes, spelled, known = [], [], [], 0
+    for a, b in slices(texts, BYTES_PER_PIECE):
+        words = coded_words(texts.slice(a, b - a))
+        counts.append(words.counts)
+        codes.append(words.codes + np.int32(known))
+        spelled.append(words.vocabulary)
+        known += len(words.vocabulary)
+    merged = pa.concat_arrays(spelled).dictionary_encode()
+    offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+    return CodedWords(offsets, np.asarray(merged.indices)[np.concatenate(codes)], merged.dictionary)
+
+
 def coded_texts(df: DataFrame) -> DataFrame:
     """Chunks of documents: ``(chunk, ids, held_out, away, texts, words, seen, deleted)``.
 
@@ -81,8 +102,7 @@ def coded_texts(df: DataFrame) -> DataFrame:
     """
 
     def coded(part: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
-        words = coded_words(part.column(3))
-        row = words.rows()
+        words = coded_in_pieces(part.column(3))
         learned = ~np.asarray(part.column(1), bool)
         away = learned & np.asarray(part.column(2), bool)
         size = len(words.vocabulary)
@@ -90,8 +110,7 @@ def coded_texts(df: DataFrame) -> DataFrame:
         place = np.empty(size, np.int32)
         place[order] = np.arange(size)
         codes = place[words.codes]
-        seen = np.bincount(codes, learned[row], size).astype(np.int64)
-        deleted = np.bincount(codes, away[row], size).astype(np.int64)
+        seen, deleted = (np.bincount(codes[np.repeat(n, words.counts)], minlength=size) for n in (learned, away))
         payload = np.concatenate((words.counts.astype(np.int32), codes))
         columns = [
             pa.array([chunk], pa.int64()),
@@ -115,6 +134,7 @@ def coded_texts(df: DataFrame) -> DataFrame:
                 yield coded(batch.slice(a, b - a), chunk)
                 release()
                 chunk += 1
+            del batch
 
     schema = (
         "chunk long, ids array<long>, held_out array<boolean>, away array<boolean>, texts binary, "
@@ -515,19 +535,22 @@ def pair_counts(texts: DataFrame, buckets: int) -> DataFrame:
 
     def add(table: pa.Table) -> pa.Table:
         release()
-        blocks = [unpacked(b.as_py(), 4) for b in table.column("answer")]
-        ends = np.cumsum([b.shape[1] for b in blocks])[:-1]
-        place = distinct(np.concatenate([np.cumsum(b[0]) for b in blocks]))[1]  # of the context
-        seen, kept = (np.concatenate([b[k] for b in blocks]) for k in (2, 3))
-        second = np.concatenate([b[1] for b in blocks])
-        del blocks
-        words, word = distinct(second)
-        place *= len(words)
-        place += word
-        del second, words, word
-        place = distinct(place)[1]
-        others = np.array([np.bincount(place, n).astype(np.int64)[place] - n for n in (seen, kept)])
-        answers = [packed(*block) for block in np.split(others, ends, axis=1)]
+        blocks = table.column("answer")
+        ends = np.cumsum([zstandard.frame_content_size(b.as_py()) // 32 for b in blocks])  # four numbers a pair
+        pairs = np.empty((4, ends[-1]), np.int64)
+        for block, part in zip(blocks, np.split(pairs, ends[:-1], axis=1)):
+            part[:] = unpacked(block.as_py(), 4)
+            np.cumsum(part[0], out=part[0])  # the context
+        first, second, *counts = pairs
+        share = ((first + second) // buckets % SHARES).astype(np.int8)
+        for k in range(SHARES):
+            own = np.flatnonzero(share == k)
+            words, place = distinct(second[own])
+            place += distinct(first[own])[1] * len(words)
+            place = distinct(place)[1]
+            for n in counts:
+                n[own] = np.bincount(place, n[own]).astype(np.int64)[place] - n[own]
+        answers = [packed(*block) for block in np.split(pairs[2:], ends[:-1], axis=1)]
         return pa.table([table.column("bucket"), table.column("chunk"), pa.array(answers, pa.binary())], names=names)
 
     names = ["bucket", "chunk", "answer"]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.llm import language, language_model, quality, rules
 from hopgraph.llm.storage import held_out
+from hopgraph.llm.words import coded_words
 
 SCHEMA = "doc_id long, text string, lang string, score double"
 
@@ -173,3 +174,28 @@ def test_word_pairs_of_a_large_chunk_are_counted_in_little_memory():
     learned = chunk.learned[chunk.row]
     assert (found == np.bincount(key, learned, n_words**2)[key]).all()
     assert peak < 40 * len(chunk.word)
+
+
+def words_and_peak(code, texts):
+    """Coded words as lists, and the most memory that Arrow held for them."""
+    usual = pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    try:
+        words = code(texts)
+        found = words.offsets.tolist(), words.codes.tolist(), words.vocabulary.to_pylist()
+        del words  # its arrays must go before the pool
+    finally:
+        pa.set_memory_pool(usual)
+    return found, pool.max_memory()
+
+
+def test_large_texts_are_coded_in_little_memory():
+    draw = random.Random(3)
+    some = [f"Wort{i}" for i in range(5_000)]
+    texts = [" ".join(draw.choices(some, k=10_000)) for _ in range(80)]  # made-up texts of random words
+    texts = pa.array([None, "", " a  A\n", *texts])
+    whole, most = words_and_peak(coded_words, texts)
+    pieces, peak = words_and_peak(language_model.coded_in_pieces, texts)
+    assert pieces == whole
+    assert peak < most / 3
